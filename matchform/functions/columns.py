@@ -103,8 +103,8 @@ def day_first_date(c: str | Column = "match_day") -> Column:
     """Parse 'dd/mm/yy' (year 20yy) or 'dd/mm/yyyy'; anything else gives null."""
     c = col(c)
     year = F.substring_index(c, "/", -1)
-    return (F.when(F.length(year) == 2, F.try_to_date(c, F.lit("d/M/yy")))
-            .when(F.length(year) == 4, F.try_to_date(c, F.lit("d/M/yyyy"))))
+    return (F.when(F.length(year) == 2, F.try_to_date(c, "d/M/yy"))
+            .when(F.length(year) == 4, F.try_to_date(c, "d/M/yyyy")))
 
 
 def utc_date(ts: str | Column) -> Column:
