@@ -29,6 +29,17 @@ def _ties() -> list[Column]:
     return [F.col(c).asc() for c in TIES]
 
 
+def _grouped(fn):
+    """Let a metric run over the whole input when no group columns are given."""
+    def run(df: DataFrame, group: Sequence[str], *args, **kwargs) -> DataFrame:
+        if group:
+            return fn(df, list(group), *args, **kwargs)
+        return fn(df.withColumn("__all", F.lit(0)), ["__all"], *args, **kwargs).drop("__all")
+    run.__doc__ = fn.__doc__
+    run.__name__ = fn.__name__
+    return run
+
+
 def score_counts(df: DataFrame, group: Sequence[str], score: str, label: Column) -> DataFrame:
     """Positive and negative row counts per (group, distinct score)."""
     y = label.cast("int")
@@ -62,6 +73,7 @@ def class_totals(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return counts.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
 
 
+@_grouped
 def pr_curve(df: DataFrame, group: Sequence[str], score: str, label: Column) -> DataFrame:
     """Precision and recall at every distinct score threshold."""
     counts = score_counts(df, group, score, label)
@@ -72,6 +84,7 @@ def pr_curve(df: DataFrame, group: Sequence[str], score: str, label: Column) ->
                       F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("recall"))
 
 
+@_grouped
 def ranking_metrics(df: DataFrame, group: Sequence[str], score: str, label: Column) -> DataFrame:
     """n, positives, ROC AUC (ties count a half) and average precision
     (step-wise, not trapezoid) per group."""
@@ -89,6 +102,7 @@ def ranking_metrics(df: DataFrame, group: Sequence[str], score: str, label: Colu
         F.when(F.col("P") > 0, F.col("__ap") / F.col("P")).alias("average_precision"))
 
 
+@_grouped
 def binned_auc(df: DataFrame, group: Sequence[str], score: str, label: Column,
                bins: int = 1 << 16) -> DataFrame:
     """Approximate ROC AUC from a fixed number of score bins per group (scores
