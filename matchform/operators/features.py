@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
-from matchform.operators.windows import earliest_per_group, latest_per_group, prior_means
+from matchform.operators.windows import (HOT, chunk_columns, earliest_per_group, latest_per_group,
+                                        prior_means, with_chunks)
 
 PLAYER = ["league", "name"]
 PLAYER_ORDER = ["season", "round", "kickoff_time", "element"]
@@ -37,17 +38,19 @@ NO_ODDS_FEATURES = [
 MODEL_FEATURES = NO_ODDS_FEATURES + C.MARKET_FEATURES
 
 
-def clean_panel(rounds: DataFrame, pre_partition: list[str] | None = None) -> DataFrame:
+def clean_panel(rounds: DataFrame, chunked: bool = False) -> DataFrame:
     """Distinct player-match rows without assistant-manager rows; 'GKP' read as
     'GK' and NaN expected stats read as null.
 
-    ``pre_partition`` hash-partitions the rows first by columns a later window
-    or join will use; the de-duplication then reuses that partitioning instead
-    of shuffling on all twenty columns.
+    With ``chunked`` the rows are first given the player window's chunk
+    columns (hot players split by season and round) and hash-partitioned by
+    player and chunk; the de-duplication and the rolling windows then reuse
+    that one shuffle instead of each shuffling again.
     """
     df = rounds.where(C.not_assistant_manager("position"))
-    if pre_partition:
-        df = df.repartition(*pre_partition)
+    if chunked:
+        df = with_chunks(df, PLAYER, PLAYER_SPLIT)
+        df = df.repartition(*PLAYER, *chunk_columns(PLAYER_SPLIT))
     df = df.distinct()
     return df.select(*[
         C.clean_position("position").alias("position") if c == "position"
@@ -57,6 +60,10 @@ def clean_panel(rounds: DataFrame, pre_partition: list[str] | None = None) -> Da
     ])
 
 
+def drop_chunks(df: DataFrame) -> DataFrame:
+    return df.drop(HOT, *chunk_columns(PLAYER_SPLIT))
+
+
 def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True) -> DataFrame:
     """Rolling form, expected-stat and clean-sheet features for every panel row."""
     values = {
@@ -72,7 +79,7 @@ def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True) ->
     df = prior_means(panel, PLAYER, PLAYER_ORDER, values, width,
                      split_by=PLAYER_SPLIT if split else None)
     cs_prob = F.exp(-F.col("rolling_5_xGA"))
-    return (df.withColumn("rolling_5_defcon_rate", F.coalesce(F.col("__defcon"), F.lit(0.0)))
+    return (drop_chunks(df).withColumn("rolling_5_defcon_rate", F.coalesce(F.col("__defcon"), F.lit(0.0)))
             .drop("__defcon")
             .withColumn("estimated_cs_prob", cs_prob)
             .withColumn("estimated_cs_points", C.clean_sheet_points("position", cs_prob)))
@@ -80,7 +87,7 @@ def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True) ->
 
 def build_player_features(rounds: DataFrame, width: int = WIDTH) -> DataFrame:
     """The feature table: one row per distinct, non-assistant panel row."""
-    panel = clean_panel(rounds, pre_partition=PLAYER + PLAYER_SPLIT)
+    panel = clean_panel(rounds, chunked=True)
     feats = player_features(panel, width)
     return feats.select(
         "element", "kickoff_time", "league", "name", "season", "round", "position", "team",
@@ -157,9 +164,9 @@ def latest_team_form(strength: DataFrame) -> DataFrame:
 def points_form(rounds: DataFrame, width: int = WIDTH) -> DataFrame:
     """Distinct non-assistant rows with ``form``: mean points of the player's
     previous ``width`` rows."""
-    panel = clean_panel(rounds, pre_partition=PLAYER + PLAYER_SPLIT)
-    return prior_means(panel, PLAYER, PLAYER_ORDER, {"form": "total_points"}, width,
-                       split_by=PLAYER_SPLIT)
+    panel = clean_panel(rounds, chunked=True)
+    return drop_chunks(prior_means(panel, PLAYER, PLAYER_ORDER, {"form": "total_points"}, width,
+                                   split_by=PLAYER_SPLIT))
 
 
 __all__ = [
