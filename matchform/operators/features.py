@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
-from matchform.operators.windows import (HOT, chunk_columns, earliest_per_group, latest_per_group,
-                                        prior_means, with_chunks)
+from matchform.operators.windows import (HOT, UNSPLIT, chunk_columns, earliest_per_group,
+                                        latest_per_group, prior_means, with_chunks)
 
 PLAYER = ["league", "name"]
+# Rows equal in these columns are copies of one player-match row.
+ROW_KEY = ["element", "kickoff_time"]
 PLAYER_ORDER = ["season", "round", "kickoff_time", "element"]
 PLAYER_SPLIT = ["season", "round"]
 CLUB = ["league", "team"]
@@ -42,6 +44,10 @@ def clean_panel(rounds: DataFrame, chunked: bool = False) -> DataFrame:
     """Distinct player-match rows without assistant-manager rows; 'GKP' read as
     'GK' and NaN expected stats read as null.
 
+    Rows equal in player id and kickoff time are copies of one row, so
+    de-duplicating on that key equals dropping exact repeats while letting
+    Spark read only the columns a job uses.
+
     With ``chunked`` the rows are first given the player window's chunk
     columns (hot players split by season and round) and hash-partitioned by
     player and chunk; the de-duplication and the rolling windows then reuse
@@ -50,8 +56,10 @@ def clean_panel(rounds: DataFrame, chunked: bool = False) -> DataFrame:
     df = rounds.where(C.not_assistant_manager("position"))
     if chunked:
         df = with_chunks(df, PLAYER, PLAYER_SPLIT)
-        df = df.repartition(*PLAYER, *chunk_columns(PLAYER_SPLIT))
-    df = df.distinct()
+        parts = PLAYER + [c for c in chunk_columns(PLAYER_SPLIT) if c in df.columns]
+        df = df.repartition(*parts).dropDuplicates(parts + ROW_KEY)
+    else:
+        df = df.dropDuplicates(ROW_KEY)
     return df.select(*[
         C.clean_position("position").alias("position") if c == "position"
         else C.nan_to_null(c).alias(c) if c in C.EXPECTED_STATS
@@ -61,7 +69,7 @@ def clean_panel(rounds: DataFrame, chunked: bool = False) -> DataFrame:
 
 
 def drop_chunks(df: DataFrame) -> DataFrame:
-    return df.drop(HOT, *chunk_columns(PLAYER_SPLIT))
+    return df.drop(HOT, UNSPLIT, *chunk_columns(PLAYER_SPLIT))
 
 
 def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True) -> DataFrame:

@@ -34,6 +34,8 @@ def _c(c: ColumnLike) -> Column:
 HOT_MIN_ROWS = 500_000
 MAX_HOT_ENTITIES = 100_000
 HOT = "__hot"
+# Marks rows whose entities were checked and none was hot: the plain window applies.
+UNSPLIT = "__unsplit"
 
 
 def chunk_columns(split_by: Sequence[str]) -> list[str]:
@@ -54,6 +56,8 @@ def with_chunks(df: DataFrame, entity: Sequence[str], split_by: Sequence[str],
     hot = (df.groupBy(*entity).count().where(F.col("count") > hot_min_rows)
            .orderBy(F.col("count").desc(), *entity).limit(max_hot)
            .select(*entity, F.lit(True).alias(HOT)))
+    if hot.isEmpty():
+        return df.withColumn(UNSPLIT, F.lit(True))
     flagged = df.join(F.broadcast(hot), entity, "left").withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
     for c, k in zip(split_by, chunk_columns(split_by)):
         flagged = flagged.withColumn(k, F.when(F.col(HOT), F.col(c)))
@@ -84,9 +88,15 @@ def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
     if order[: len(split_by)] != split_by:
         raise ValueError("split_by must be a prefix of order")
     keys = chunk_columns(split_by)
-    added = [] if all(k in df.columns for k in keys) else keys + [HOT]
-    if added:
+    added = []
+    if UNSPLIT not in df.columns and not all(k in df.columns for k in keys):
         df = with_chunks(df, entity, split_by, hot_min_rows)
+        added = [c for c in (keys + [HOT, UNSPLIT]) if c in df.columns]
+    if UNSPLIT in df.columns:
+        # No hot entity: the plain window over the entity.
+        w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-width, -1)
+        out = df.select("*", *[F.avg(_c(v)).over(w).alias(n) for n, v in values.items()])
+        return out.drop(*added)
     chunk = entity + keys
     names = list(values)
     tmp = {n: f"__v{i}" for i, n in enumerate(names)}

@@ -396,7 +396,8 @@ def training_table(spark: SparkSession, root: str, out_path: str | None = None)
     partitioned by season for training."""
     from matchform.plans.ingest import current_season_rows
     t = Tables(spark, root)
-    current = current_season_rows(t.player_feeds, t.bootstrap_docs)
+    from matchform.session import materialize
+    current = materialize(current_season_rows(t.player_feeds, t.bootstrap_docs))
     rounds = t.player_rounds.unionByName(current, allowMissingColumns=True)
     m = with_labels(complete(feature_matrix(t, rounds), feat.MODEL_FEATURES))
     cols = ["element", "kickoff_time", "opponent_kickoff_time", "league", "season", "round", "name",

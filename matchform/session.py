@@ -75,3 +75,11 @@ def dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def materialize(df):
+    """Write a small intermediate that several branches of a job reuse to the
+    shared checkpoint folder and read it back, so it is computed once and its
+    lineage is cut (a lost executor does not recompute it)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
