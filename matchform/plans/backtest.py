@@ -116,3 +116,17 @@ def baseline_backtest(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return err.join(ranks, "season", "left").select(
         "season", F.col("n_all").alias("n"), F.col("mae_all").alias("mae"), "n_60", "mae_60",
         "hit_rate_10", "precision_10")
+
+
+def prediction_calibration(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """Per model and probability bin (equal width over [0, 1]): rows, mean
+    predicted 6+ probability and the observed 6+ rate, to check that the
+    probabilities mean what they say."""
+    rows = Tables(spark, root).backtest_scores.where(F.col("prob_6plus").isNotNull())
+    b = F.least(F.greatest(F.floor(F.col("prob_6plus") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (rows.groupBy("model", b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("prob_6plus").alias("mean_prob"),
+                 F.avg(_six_plus().cast("double")).alias("observed_rate"))
+            .select("model", "bin", (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+                    ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"), "n", "mean_prob",
+                    "observed_rate"))

@@ -140,3 +140,15 @@ def team_of_week(spark: SparkSession, root: str, threshold: str = "6plus") -> Da
     best = LU.best_formation(LU.formation_lineups(cands, GAMEWEEK), GAMEWEEK)
     out = LU.explode_lineup(best, GAMEWEEK)
     return out.select(*GAMEWEEK, "slot", "formation", "name", "position", "team", "prob", "total_prob")
+
+
+def value_picks(spark: SparkSession, root: str, threshold: str = "6plus", limit: int = 10) -> DataFrame:
+    """Top priced picks of each league's latest gameweek ranked by the chosen
+    probability per million of price (ties by name, then id)."""
+    prob = validate(threshold, limit)
+    cands = (latest_gameweek_rows(Tables(spark, root).prediction_log)
+             .where(F.col("price").isNotNull() & (F.col("price") > 0) & F.col(prob).isNotNull())
+             .withColumn("value", F.col(prob) / F.col("price")))
+    top = top_n_per_group(cands, ["league"], [F.col("value").desc(), F.col("name").asc(), F.col("id").asc()], limit)
+    return top.select("league", "rank", "season", "gw", "name", "team", "position", "price",
+                      F.col(prob).alias("prob"), "value")

@@ -91,3 +91,47 @@ def test_lineup_small_case(spark):
     assert best["total_prob"].iloc[0] == pytest.approx(6.15625)
     no_gk = LU.formation_lineups(df.where("position != 'GK'"), ["league", "season", "gw"])
     assert no_gk.count() == 0
+
+
+def greedy_all(rows: pd.DataFrame):
+    order = {"GK": 0, "DEF": 1, "MID": 2, "FWD": 3}
+    rows = rows.assign(o=rows["position"].map(order)).sort_values(
+        ["o", "prob", "name", "id"], ascending=[True, False, True, True])
+    out = {}
+    for d, m, f in LU.FORMATIONS:
+        need = {"GK": 1, "DEF": d, "MID": m, "FWD": f}
+        taken = []
+        for r in rows.itertuples():
+            if sum(t.position == r.position for t in taken) >= need[r.position]:
+                continue
+            if sum(t.team == r.team for t in taken) >= 3 or any(t.name == r.name for t in taken):
+                continue
+            taken.append(r)
+        if len(taken) == 11:
+            out[f"{d}-{m}-{f}"] = [t.name for t in taken]
+    return out
+
+
+@pytest.mark.parametrize("threshold", ["6plus", "5plus"])
+def test_lineup_per_formation_matches_brute_force(spark, odd, threshold):
+    got = picks.lineup_per_formation(spark, odd, threshold=threshold).toPandas()
+    prob = "prob_6plus" if threshold == "6plus" else "prob_5plus"
+    log = pd.read_parquet(f"{odd}/prediction_log.parquet")
+    log = log[log["price"].notna() & log[prob].notna() & log["position"].isin(["GK", "DEF", "MID", "FWD"])]
+    log = log.rename(columns={prob: "prob"})
+    total = 0
+    for (league, season, gw), rows in log.groupby(["league", "season", "gw"]):
+        want = greedy_all(rows)
+        mine = got[(got.league == league) & (got.season == season) & (got.gw == gw)]
+        assert set(mine["formation"]) == set(want)
+        for formation, names in want.items():
+            assert mine[mine.formation == formation].sort_values("slot")["name"].tolist() == names
+            total += 1
+    assert total > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_value_picks_match_reference_sql(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(picks.value_picks(spark, root).toPandas(), duck(reference_sql("plans/value_picks.sql"), root),
+                key=["league", "rank"])
