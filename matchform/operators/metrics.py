@@ -25,7 +25,7 @@ BUCKETS = 64
 TIES = ["name", "kickoff_time", "element"]
 
 
-def _ties() -> list[Column]:
+def tie_break() -> list[Column]:
     return [F.col(c).asc() for c in TIES]
 
 
@@ -156,8 +156,8 @@ def gameweek_lists(df: DataFrame, gameweek: Sequence[str], pred: str, n: int,
     top-``n``'s hits at 6+ points. One shuffle by gameweek."""
     gameweek = list(gameweek)
     rows = df.where(F.col(pred).isNotNull()).repartition(*gameweek)
-    wp = Window.partitionBy(*gameweek).orderBy(F.col(pred).desc(), *_ties())
-    wa = Window.partitionBy(*gameweek).orderBy(F.col(actual).desc(), *_ties())
+    wp = Window.partitionBy(*gameweek).orderBy(F.col(pred).desc(), *tie_break())
+    wa = Window.partitionBy(*gameweek).orderBy(F.col(actual).desc(), *tie_break())
     ranked = rows.withColumn("__rp", F.row_number().over(wp)).withColumn("__ra", F.row_number().over(wa))
     return ranked.groupBy(*gameweek).agg(
         F.size(F.array_intersect(F.collect_set(F.when(F.col("__rp") <= n, F.col("name"))),

@@ -99,7 +99,7 @@ def backtest_picks(spark: SparkSession, root: str, model: str = "default", thres
     else:
         target = rows.select("league").distinct().withColumn("__round", F.lit(round))
     chosen = rows.join(target, "league").where((F.col("round") == F.col("__round")) & F.col(prob).isNotNull())
-    top = top_n_per_group(chosen, ["league"], [F.col(prob).desc(), *M._ties()], n)
+    top = top_n_per_group(chosen, ["league"], [F.col(prob).desc(), *M.tie_break()], n)
     return top.select("league", "rank", "season", "round", "element", "name", "position",
                       F.col(prob).alias("prob"), "total_points", "minutes")
 

@@ -262,7 +262,7 @@ def tune_classifier(spark: SparkSession, root: str, grid=CLASSIFIER_GRID, parall
     return df.withColumn("rank", F.row_number().over(w))
 
 
-def _load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | None):
+def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | None):
     """The threshold classifiers saved under ``model_dir``, fitted and saved
     there first if absent."""
     matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
@@ -286,7 +286,7 @@ def _load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | No
 def feature_importance(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Per threshold classifier and feature: internal tree nodes splitting on
     it (read from the saved model's node table), normalised gain, and rank."""
-    models, _, model_dir = _load_or_fit_classifiers(spark, root, model_dir)
+    models, _, model_dir = load_or_fit_classifiers(spark, root, model_dir)
     names = spark.createDataFrame(list(enumerate(feat.MODEL_FEATURES)), "idx int, feature string")
     out = []
     for t, model in sorted(models.items()):

@@ -1,13 +1,15 @@
 """Structured Streaming jobs over landed files.
 
-Each job reads new files of one landed table as they arrive, keeps per-key
-state in Spark's checkpointed state store, and writes through ``foreachBatch``
-by rewriting only the partitions a micro-batch touches. A stopped query
-restarts from its checkpoint: files already committed are not read again, and
-a replayed micro-batch rewrites the same partitions with the same rows.
-
-* live odds: per match, the consensus prices of the latest poll; the state is
-  ``max_by(prices, snapshot_at)`` so an older poll arriving late never wins;
+Each job reads new files of one landed table as they arrive and writes
+through ``foreachBatch``, rewriting only the partitions a micro-batch
+touches. The output table is the state: a micro-batch picks its newest
+document per key and applies it only when it is not older than what the table
+already holds for that key, so a late older document never wins and no
+per-key state accumulates in the stream. A stopped query restarts from its
+checkpoint: committed files are not read again, and a replayed micro-batch
+applies the same rows again with the same result.
+
+* live odds: per match, the consensus prices of the latest poll;
 * player feeds: per player, the history of the newest usable fetch, which
   replaces all of that player's earlier rows;
 * scored runs: each micro-batch's runs are upserted into the prediction log in
@@ -47,14 +49,24 @@ CONSENSUS_COLUMNS = ["id", "league", "snapshot_at", "commence_time", "home_team"
                      "avgh", "avgd", "avga", "avg_over_25", "avg_under_25", "n_bookmakers"]
 
 
-def consensus_stream(stream: DataFrame) -> DataFrame:
-    """Per match id, the consensus of its latest poll, maintained as state."""
-    per_doc = O.consensus_prices(stream)
-    keep = [c for c in CONSENSUS_COLUMNS if c != "id"]
-    return (per_doc.groupBy("id")
-            .agg(F.max_by(F.struct(*keep), "snapshot_at").alias("r"))
-            .select("id", "r.*")
-            .withColumn("commence_time", C.iso_timestamp("commence_time")))
+def newest_per_key(rows: DataFrame, key: list[str], ts: str) -> DataFrame:
+    """The row with the greatest ``ts`` per key (an aggregate; copies count once)."""
+    cols = [c for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*cols), ts).alias("__r")).select(*key, "__r.*")
+
+
+def not_older_than_stored(spark: SparkSession, fresh: DataFrame, path: str, key: list[str], ts: str,
+                          partitions: list[str]) -> DataFrame:
+    """Keep fresh rows whose ``ts`` is at least the stored one for their key;
+    only the partitions the fresh rows touch are read."""
+    stored = _read_if_exists(spark, path)
+    if stored is None:
+        return fresh
+    touched = fresh.select(*partitions).distinct()
+    latest = (stored.join(touched, partitions, "left_semi").groupBy(*key)
+              .agg(F.max(ts).alias("__stored")))
+    return (fresh.join(latest, key, "left")
+            .where(F.col("__stored").isNull() | (F.col(ts) >= F.col("__stored"))).drop("__stored"))
 
 
 def live_odds_stream_consensus(spark: SparkSession, root: str, out_path: str | None = None,
@@ -65,10 +77,12 @@ def live_odds_stream_consensus(spark: SparkSession, root: str, out_path: str | N
     checkpoint = checkpoint or f"{out_path}/_checkpoint"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        _upsert_by_key(spark, batch, out_path, ["id"], ["league"])
+        newest = newest_per_key(O.consensus_prices(batch), ["id"], "snapshot_at")
+        rows = not_older_than_stored(spark, newest, out_path, ["id"], "snapshot_at", ["league"])
+        rows = rows.withColumn("commence_time", C.iso_timestamp("commence_time")).select(*CONSENSUS_COLUMNS)
+        _replace_entities(spark, rows, rows.select("id"), out_path, ["id"], ["league"])
 
-    _run(consensus_stream(landed_stream(spark, root, "live_odds")).writeStream
-         .outputMode("update").foreachBatch(sink), checkpoint)
+    _run(landed_stream(spark, root, "live_odds").writeStream.foreachBatch(sink), checkpoint)
     return spark.read.parquet(out_path).select(*CONSENSUS_COLUMNS)
 
 
@@ -77,15 +91,6 @@ def live_odds_stream_consensus(spark: SparkSession, root: str, out_path: str | N
 HISTORY_COLUMNS = ["element", "fixture", "league", "fetched_at", "round", "kickoff_time", "opponent_team",
                    "was_home", "total_points", "minutes", "team_h_score", "team_a_score",
                    *C.EXPECTED_STATS, "defensive_contribution"]
-ELEMENT_BUCKETS = 16
-
-
-def newest_fetch_stream(stream: DataFrame) -> DataFrame:
-    """Per player, the usable fetch with the greatest fetched_at (state)."""
-    usable = L.parse_feeds(stream).where("usable")
-    return (usable.groupBy("league", "element")
-            .agg(F.max_by(F.struct("fetched_at", "history"), "fetched_at").alias("r"))
-            .select("league", "element", "r.fetched_at", "r.history"))
 
 
 def player_feed_stream_upsert(spark: SparkSession, root: str, out_path: str | None = None,
@@ -96,12 +101,12 @@ def player_feed_stream_upsert(spark: SparkSession, root: str, out_path: str | No
     checkpoint = checkpoint or f"{out_path}/_checkpoint"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = L.history_rows(batch).select(*HISTORY_COLUMNS)
-        keys = batch.select("league", "element")
-        _replace_entities(spark, rows, keys, out_path, ["league", "element"])
+        newest = L.latest_usable_fetches(batch)
+        apply = not_older_than_stored(spark, newest, out_path, ["league", "element"], "fetched_at", ["league"])
+        rows = L.history_rows(apply).select(*HISTORY_COLUMNS)
+        _replace_entities(spark, rows, apply.select("league", "element"), out_path, ["league", "element"])
 
-    _run(newest_fetch_stream(landed_stream(spark, root, "player_feeds")).writeStream
-         .outputMode("update").foreachBatch(sink), checkpoint)
+    _run(landed_stream(spark, root, "player_feeds").writeStream.foreachBatch(sink), checkpoint)
     return spark.read.parquet(out_path).select(*HISTORY_COLUMNS)
 
 
@@ -138,36 +143,41 @@ def upsert_runs(lg: LOG.PredictionLog, runs: DataFrame) -> None:
     fresh = (per_run.join(stored, LOG.KEY, "left")
              .where(F.col("__stored").isNull() | (F.col("run_timestamp") >= F.col("__stored")))
              .drop("__stored"))
-    lg._upsert_rows(fresh)
+    lg.upsert_rows(fresh)
 
 
 # ------------------------------------------------------------------ storage helpers
 
-def _upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
-                   partitions: list[str]) -> None:
-    """Replace rows of ``key`` present in the batch, rewriting only the
-    partitions the batch touches (staged first, then overwritten)."""
-    _replace_entities(spark, batch, batch.select(*key), path, key, partitions)
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    p, fs = LOG.fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
 
 
 def _replace_entities(spark: SparkSession, rows: DataFrame, keys: DataFrame, path: str,
                       key: list[str], partitions: list[str] | None = None) -> None:
+    """Replace all stored rows of the given keys by ``rows``, rewriting only
+    the partitions involved (staged first, then overwritten)."""
     partitions = partitions or ["league"]
     touched = keys.join(rows.select(*key, *[p for p in partitions if p not in key]).distinct(), key, "left") \
         if any(p not in key for p in partitions) else keys
     touched_parts = touched.select(*partitions).distinct()
-    try:
-        existing = spark.read.parquet(path)
+    existing = _read_if_exists(spark, path)
+    if existing is None:
+        merged = rows
+    else:
         kept = (existing.join(touched_parts, partitions, "left_semi")
                 .join(keys.distinct(), key, "left_anti"))
         merged = kept.unionByName(rows, allowMissingColumns=True)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        merged = rows
     stage = fresh_path(spark, "stream-stage")
     merged.write.mode("overwrite").parquet(stage)
     try:
         write_partitions(spark.read.parquet(stage), path, partitions)
     finally:
-        LOG._remove_own_folder(spark, stage)
+        LOG.remove_own_folder(spark, stage)

@@ -61,7 +61,7 @@ def test_prediction_stream_equals_runs_applied_in_order(spark, odd):
     runs = [r[0] for r in batch.select("run_timestamp").distinct().orderBy("run_timestamp").collect()]
     for run in runs:
         one = batch.where(F.col("run_timestamp") == F.lit(run))
-        lg._upsert_rows(LOG.first_per_key(one))
+        lg.upsert_rows(LOG.first_per_key(one))
     want = lg.rows().drop("id").toPandas()
     key = ["league", "season", "gw", "name", "team", "run_timestamp", "prob_6plus", "id"]
     key = [k for k in key if k in got.columns]
