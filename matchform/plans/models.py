@@ -35,6 +35,8 @@ TRAIN_SEASONS = ["2021-22", "2022-23", "2023-24"]
 VALID_SEASON = "2024-25"
 CURRENT_SEASON = "2025-26"
 THRESHOLDS = (5, 6)
+# One matrix row per player match and opponent club row.
+MATRIX_KEY = ["element", "kickoff_time", "opponent_kickoff_time"]
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,11 @@ def cached_matrix(spark: SparkSession, root: str, features: list[str]) -> DataFr
     from matchform.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     m = prepare(with_labels(complete(feature_matrix(Tables(spark, root)), features)))
-    return m.checkpoint(eager=True)
+    # A fixed partitioning and order on the row key make the seeded sampling
+    # inside the tree learner see the same rows in the same order on every
+    # run, so a refit reproduces the same model.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return m.repartition(n, *MATRIX_KEY).sortWithinPartitions(*MATRIX_KEY).checkpoint(eager=True)
 
 
 # ------------------------------------------------------------------ jobs
@@ -283,11 +289,12 @@ def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | Non
     return models, train, model_dir
 
 
-def feature_importance(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Per threshold classifier and feature: internal tree nodes splitting on
-    it (read from the saved model's node table), normalised gain, and rank."""
-    models, _, model_dir = load_or_fit_classifiers(spark, root, model_dir)
-    names = spark.createDataFrame(list(enumerate(feat.MODEL_FEATURES)), "idx int, feature string")
+def importance_table(spark: SparkSession, models: dict[int, PipelineModel], model_dir: str,
+                     features: list[str] = feat.MODEL_FEATURES) -> DataFrame:
+    """Per saved threshold classifier and feature: internal tree nodes that
+    split on it (read from the saved model's node table), normalised gain, and
+    rank by split count (ties by feature name)."""
+    names = spark.createDataFrame(list(enumerate(features)), "idx int, feature string")
     out = []
     for t, model in sorted(models.items()):
         gbt = model.stages[-1]
@@ -304,11 +311,17 @@ def feature_importance(spark: SparkSession, root: str, model_dir: str | None = N
     df = out[0]
     for o in out[1:]:
         df = df.unionByName(o)
-    w = Window.partitionBy("threshold").orderBy(
-        F.col("split_count").desc(), "feature")
+    w = Window.partitionBy("threshold").orderBy(F.col("split_count").desc(), "feature")
     return df.withColumn("rank", F.row_number().over(w))
 
 
+def feature_importance(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Rank the features of each saved threshold classifier by how often its
+    trees split on them, with normalised gain beside it."""
+    models, _, model_dir = load_or_fit_classifiers(spark, root, model_dir)
+    return importance_table(spark, models, model_dir)
+
+
 def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Save each threshold classifier, reload it, and compare the in-memory
     and reloaded models' probabilities over every matrix row."""
