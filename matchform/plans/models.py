@@ -151,8 +151,19 @@ def cached_matrix(spark: SparkSession, root: str, features: list[str]) -> DataFr
 
 # ------------------------------------------------------------------ jobs
 
-def _model_dir(spark: SparkSession, model_dir: str | None) -> str:
-    return (model_dir or fresh_path(spark, "models")).rstrip("/")
+def default_model_dir(spark: SparkSession, root: str) -> str:
+    """Where the threshold classifiers trained on the tables under ``root``
+    are kept by default: a folder of the shared checkpoint location named
+    after the tables' location, so later jobs find the latest models."""
+    import hashlib
+    from matchform.session import shared_dir
+    return f"{shared_dir(spark)}/matchform/models/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _model_dir(spark: SparkSession, model_dir: str | None, root: str | None = None) -> str:
+    if model_dir:
+        return model_dir.rstrip("/")
+    return default_model_dir(spark, root) if root else fresh_path(spark, "models")
 
 
 def fit_threshold_classifiers(matrix: DataFrame, features: list[str], setting: Setting = CLASSIFIER,
@@ -165,8 +176,9 @@ def fit_threshold_classifiers(matrix: DataFrame, features: list[str], setting: S
 
 def train_classifiers(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save one boosted-tree classifier per points threshold on every
-    past season of the eighteen-feature matrix."""
-    model_dir = _model_dir(spark, model_dir)
+    past season of the eighteen-feature matrix, replacing the models saved
+    before (by default in the tables' model folder)."""
+    model_dir = _model_dir(spark, model_dir, root)
     matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
     train = matrix.where(F.col("season") != CURRENT_SEASON)
     models = fit_threshold_classifiers(train, feat.MODEL_FEATURES)
@@ -273,7 +285,7 @@ def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | Non
     there first if absent."""
     matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
     train = matrix.where(F.col("season") != CURRENT_SEASON)
-    model_dir = _model_dir(spark, model_dir)
+    model_dir = _model_dir(spark, model_dir, root)
     models = {}
     missing = []
     for t in THRESHOLDS:
