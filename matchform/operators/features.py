@@ -38,15 +38,20 @@ NO_ODDS_FEATURES = [
 ]
 # All eighteen model features, in model order.
 MODEL_FEATURES = NO_ODDS_FEATURES + C.MARKET_FEATURES
+# Raw columns the feature jobs read besides the player, order and copy keys.
+FEATURE_INPUTS = ["team", "opponent_team", "was_home", "total_points", "minutes",
+                  "defensive_contribution", *C.EXPECTED_STATS]
 
 
-def clean_panel(rounds: DataFrame, chunked: bool = False) -> DataFrame:
+def clean_panel(rounds: DataFrame, chunked: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Distinct player-match rows without assistant-manager rows; 'GKP' read as
     'GK' and NaN expected stats read as null.
 
-    Rows equal in player id and kickoff time are copies of one row, so
-    de-duplicating on that key equals dropping exact repeats while letting
-    Spark read only the columns a job uses.
+    Rows equal in player id and kickoff time are copies of one row, so with
+    ``columns`` (the columns a job needs) the rows are projected to those
+    columns plus the player, order and copy keys before the hash-based
+    de-duplication: the result is the same and the scan reads only what the
+    job uses.
 
     With ``chunked`` the rows are first given the player window's chunk
     columns (hot players split by season and round) and hash-partitioned by
@@ -54,12 +59,14 @@ def clean_panel(rounds: DataFrame, chunked: bool = False) -> DataFrame:
     that one shuffle instead of each shuffling again.
     """
     df = rounds.where(C.not_assistant_manager("position"))
+    if columns is not None:
+        keep = list(dict.fromkeys(list(columns) + PLAYER + PLAYER_ORDER + ROW_KEY + ["position"]))
+        df = df.select(*keep)
     if chunked:
         df = with_chunks(df, PLAYER, PLAYER_SPLIT)
         parts = PLAYER + [c for c in chunk_columns(PLAYER_SPLIT) if c in df.columns]
-        df = df.repartition(*parts).dropDuplicates(parts + ROW_KEY)
-    else:
-        df = df.dropDuplicates(ROW_KEY)
+        df = df.repartition(*parts)
+    df = df.distinct()
     return df.select(*[
         C.clean_position("position").alias("position") if c == "position"
         else C.nan_to_null(c).alias(c) if c in C.EXPECTED_STATS
@@ -95,7 +102,7 @@ def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True) ->
 
 def build_player_features(rounds: DataFrame, width: int = WIDTH) -> DataFrame:
     """The feature table: one row per distinct, non-assistant panel row."""
-    panel = clean_panel(rounds, chunked=True)
+    panel = clean_panel(rounds, chunked=True, columns=FEATURE_INPUTS)
     feats = player_features(panel, width)
     return feats.select(
         "element", "kickoff_time", "league", "name", "season", "round", "position", "team",
@@ -172,7 +179,7 @@ def latest_team_form(strength: DataFrame) -> DataFrame:
 def points_form(rounds: DataFrame, width: int = WIDTH) -> DataFrame:
     """Distinct non-assistant rows with ``form``: mean points of the player's
     previous ``width`` rows."""
-    panel = clean_panel(rounds, chunked=True)
+    panel = clean_panel(rounds, chunked=True, columns=["total_points", "minutes"])
     return drop_chunks(prior_means(panel, PLAYER, PLAYER_ORDER, {"form": "total_points"}, width,
                                    split_by=PLAYER_SPLIT))
 

@@ -61,7 +61,7 @@ def opponent_strength_join(spark: SparkSession, root: str) -> DataFrame:
     whose opponent played twice in the round appears once per such match."""
     t = Tables(spark, root)
     rounds = t.player_rounds
-    panel = feat.clean_panel(rounds)
+    panel = feat.clean_panel(rounds, columns=["team", "opponent_team"])
     joined = feat.opponent_strength_join(panel, t.clubs, feat.team_strength(rounds))
     return joined.select(
         "element", "kickoff_time", "opponent_kickoff_time", "league", "season", "round", "name",

@@ -79,7 +79,7 @@ def feature_matrix(t: Tables, rounds: DataFrame | None = None) -> DataFrame:
     opponent goals form (one row per opponent match in the round) and
     historical market features."""
     rounds = rounds if rounds is not None else t.player_rounds
-    panel = feat.clean_panel(rounds, chunked=True)
+    panel = feat.clean_panel(rounds, chunked=True, columns=feat.FEATURE_INPUTS)
     feats = feat.player_features(panel)
     with_opp = feat.opponent_strength_join(feats, t.clubs, feat.team_strength(rounds))
     team_odds = O.historical_team_odds(t.match_odds, t.team_aliases)

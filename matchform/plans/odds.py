@@ -36,7 +36,8 @@ def implied_total_goals(spark: SparkSession, root: str) -> DataFrame:
 def historical_market_panel(t: Tables) -> DataFrame:
     """Distinct non-assistant panel rows, opponent named, with the six
     historical market features (null when no odds row matches)."""
-    panel = feat.with_opponent_name(feat.clean_panel(t.player_rounds), t.clubs)
+    panel = feat.with_opponent_name(
+        feat.clean_panel(t.player_rounds, columns=["team", "opponent_team", "was_home"]), t.clubs)
     return O.market_features_for_panel(panel, O.historical_team_odds(t.match_odds, t.team_aliases))
 
 
@@ -68,7 +69,8 @@ def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per league and season: panel rows without a historical odds row, and
     the sorted clubs those rows belong to."""
     t = Tables(spark, root)
-    panel = feat.with_opponent_name(feat.clean_panel(t.player_rounds), t.clubs)
+    panel = feat.with_opponent_name(
+        feat.clean_panel(t.player_rounds, columns=["team", "opponent_team", "was_home"]), t.clubs)
     typed = O.apply_aliases(O.typed_match_odds(t.match_odds), t.team_aliases, "historical",
                             ["home_team", "away_team"])
     keys = (typed.select("league", "season", F.col("match_date").alias("__date"),
