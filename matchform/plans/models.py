@@ -50,6 +50,21 @@ class Setting:
     def depth(self) -> int:
         return max(1, round(math.log2(self.leaves)))
 
+    @property
+    def fitted_as(self) -> tuple:
+        """The learner parameters this setting maps to; settings that map to
+        the same parameters give the same model."""
+        return (self.trees, self.rate, self.depth, self.min_rows)
+
+
+def fit_distinct(settings: list[Setting], job, parallelism: int) -> list:
+    """Run ``job(setting)`` once per distinct learner configuration and give
+    every listed setting its configuration's result."""
+    unique = list(dict.fromkeys(s.fitted_as for s in settings))
+    first = {key: next(s for s in settings if s.fitted_as == key) for key in unique}
+    results = dict(zip(unique, fit_all([job(first[k]) for k in unique], parallelism)))
+    return [results[s.fitted_as] for s in settings]
+
 
 # Classifier settings per points threshold.
 CLASSIFIER = Setting(200, 0.05, 10, 20)
@@ -248,7 +263,7 @@ def tune_regressor(spark: SparkSession, root: str, grid=REGRESSOR_GRID, parallel
     def job(s):
         return lambda: _mae(Pipeline(stages=stages + [regressor(s)]).fit(train).transform(valid), "prediction")
 
-    maes = fit_all([job(s) for _, _, s in flat], parallelism)
+    maes = fit_distinct([s for _, _, s in flat], job, parallelism)
     rows = [(r, i, s.trees, s.rate, s.leaves, s.min_rows, mae) for (r, i, s), mae in zip(flat, maes)]
     df = spark.createDataFrame(rows, "tuning_round int, setting int, n_trees int, learning_rate double, "
                                      "num_leaves int, min_rows_per_leaf int, val_mae double")
@@ -272,7 +287,7 @@ def tune_classifier(spark: SparkSession, root: str, grid=CLASSIFIER_GRID, parall
             return r["average_precision"], ll["log_loss"]
         return run
 
-    res = fit_all([job(s) for s in grid], parallelism)
+    res = fit_distinct(list(grid), job, parallelism)
     rows = [(i + 1, s.trees, s.rate, s.leaves, s.min_rows, ap, ll) for i, (s, (ap, ll)) in enumerate(zip(grid, res))]
     df = spark.createDataFrame(rows, "setting int, n_trees int, learning_rate double, num_leaves int, "
                                      "min_rows_per_leaf int, val_average_precision double, val_log_loss double")

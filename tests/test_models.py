@@ -58,3 +58,18 @@ def test_importance_laws(spark, sf001):
         internal = sum(tree.numNodes - (tree.numNodes + 1) // 2 for tree in m.stages[-1].trees)
         assert rows["split_count"].sum() == internal
         assert rows["gain"].sum() == pytest.approx(1.0)
+
+
+def test_settings_with_the_same_learner_parameters_fit_once():
+    calls = []
+
+    def job(s):
+        def run():
+            calls.append(s.fitted_as)
+            return s.fitted_as
+        return run
+
+    grid = [MD.Setting(500, 0.03, 15, 50), MD.Setting(500, 0.03, 20, 50), MD.Setting(500, 0.03, 10, 60)]
+    out = MD.fit_distinct(grid, job, 2)
+    assert out == [g.fitted_as for g in grid]
+    assert sorted(calls) == sorted({g.fitted_as for g in grid}) and len(calls) == 2
