@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
-from matchform.session import fresh_path
+from matchform.session import fresh_path, spread_for_write
 from matchform.operators.windows import top_n_per_group
 from matchform.sources.tables import Tables
 
@@ -40,7 +40,7 @@ def player_feature_table(spark: SparkSession, root: str, out_path: str | None =
     under the shared checkpoint location) and read back from there."""
     feats = feat.build_player_features(Tables(spark, root).player_rounds)
     out_path = out_path or fresh_path(spark, "player_features")
-    (feats.repartition("league", "season").write.mode("overwrite")
+    (spread_for_write(feats, ["league", "season"], ["element", "kickoff_time"]).write.mode("overwrite")
      .partitionBy("league", "season").parquet(out_path))
     back = spark.read.parquet(out_path)
     return back.select(*feats.columns)

@@ -444,5 +444,7 @@ def training_table(spark: SparkSession, root: str, out_path: str | None = None)
             "position", "team", "opponent_team_name", "total_points", *[
                 f for f in feat.MODEL_FEATURES if f != "position"], "hit_5plus", "hit_6plus"]
     out_path = out_path or fresh_path(spark, "training_table")
-    m.select(*cols).repartition("season").write.mode("overwrite").partitionBy("season").parquet(out_path)
+    from matchform.session import spread_for_write
+    (spread_for_write(m.select(*cols), ["season"], MATRIX_KEY).write.mode("overwrite")
+     .partitionBy("season").parquet(out_path))
     return spark.read.parquet(out_path).select(*cols)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchform.functions import columns as C
 from matchform.operators import features as feat
 from matchform.operators import odds as O
-from matchform.session import fresh_path
+from matchform.session import fresh_path, spread_for_write
 from matchform.sources.tables import Tables
 
 
@@ -18,8 +18,8 @@ def ingest_historical_odds(spark: SparkSession, root: str, out_path: str | None
     usable prices), written partitioned by league and season and read back."""
     typed = O.typed_match_odds(Tables(spark, root).match_odds)
     out_path = out_path or fresh_path(spark, "match_odds")
-    (typed.repartition("league", "season").write.mode("overwrite")
-     .partitionBy("league", "season").parquet(out_path))
+    (spread_for_write(typed, ["league", "season"], ["home_team", "away_team", "match_date"])
+     .write.mode("overwrite").partitionBy("league", "season").parquet(out_path))
     return spark.read.parquet(out_path).select(*typed.columns)
 
 

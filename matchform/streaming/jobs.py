@@ -178,6 +178,6 @@ def _replace_entities(spark: SparkSession, rows: DataFrame, keys: DataFrame, pat
     stage = fresh_path(spark, "stream-stage")
     merged.write.mode("overwrite").parquet(stage)
     try:
-        write_partitions(spark.read.parquet(stage), path, partitions)
+        write_partitions(spark.read.parquet(stage), path, partitions, key=key)
     finally:
         LOG.remove_own_folder(spark, stage)
