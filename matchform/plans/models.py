@@ -157,11 +157,13 @@ def cached_matrix(spark: SparkSession, root: str, features: list[str]) -> DataFr
     from matchform.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     m = prepare(with_labels(complete(feature_matrix(Tables(spark, root)), features)))
-    # A fixed partitioning and order on the row key make the seeded sampling
+    # Hash partitioning and an order on the row key make the seeded sampling
     # inside the tree learner see the same rows in the same order on every
-    # run, so a refit reproduces the same model.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return m.repartition(n, *MATRIX_KEY).sortWithinPartitions(*MATRIX_KEY).checkpoint(eager=True)
+    # run, so a refit reproduces the same model. Adaptive execution sizes the
+    # partitions from the data (the same data gives the same layout), so a
+    # small matrix is not cut into many tiny tasks per tree and a large one
+    # still spreads over the cluster.
+    return m.repartition(*MATRIX_KEY).sortWithinPartitions(*MATRIX_KEY).checkpoint(eager=True)
 
 
 # ------------------------------------------------------------------ jobs
