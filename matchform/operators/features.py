@@ -79,8 +79,14 @@ def drop_chunks(df: DataFrame) -> DataFrame:
     return df.drop(HOT, UNSPLIT, *chunk_columns(PLAYER_SPLIT))
 
 
-def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True) -> DataFrame:
-    """Rolling form, expected-stat and clean-sheet features for every panel row."""
+def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True,
+                    include_latest: bool = False) -> DataFrame:
+    """Rolling form, expected-stat and clean-sheet features for every panel row.
+
+    By default each row's features summarise the matches before it (what the
+    model is trained on); ``include_latest`` makes them cover the row's own
+    match too, which is what serving the next match from a player's last
+    played row wants."""
     values = {
         "rolling_5_avg": "total_points",
         "__defcon": C.defcon_flag("position", "defensive_contribution"),
@@ -92,7 +98,7 @@ def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True) ->
         "rolling_5_minutes": "minutes",
     }
     df = prior_means(panel, PLAYER, PLAYER_ORDER, values, width,
-                     split_by=PLAYER_SPLIT if split else None)
+                     split_by=PLAYER_SPLIT if split else None, include_current=include_latest)
     cs_prob = F.exp(-F.col("rolling_5_xGA"))
     return (drop_chunks(df).withColumn("rolling_5_defcon_rate", F.coalesce(F.col("__defcon"), F.lit(0.0)))
             .drop("__defcon")
@@ -113,15 +119,24 @@ def build_player_features(rounds: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
-def club_matches(rounds: DataFrame) -> DataFrame:
+def club_matches(rounds: DataFrame, per_fixture: bool = False) -> DataFrame:
     """One row per club and match as the club-form model sees it.
 
     Per (league, season, round, team, venue) only the earliest-kickoff match
     counts; goals are oriented for and against the club; rows of one club and
     round with equal goals for and against merge, keeping the earliest kickoff.
     Grouping runs as partial aggregates, so repeated and hot keys cost nothing
-    extra.
+    extra. With ``per_fixture`` every match of a club is kept as its own row.
     """
+    if per_fixture:
+        per_match = (rounds.where(C.not_assistant_manager("position"))
+                     .groupBy("league", "season", "round", "team", "kickoff_time", "was_home")
+                     .agg(F.first("team_h_score").alias("h"), F.first("team_a_score").alias("a")))
+        return per_match.select(
+            "league", "season", "round", "team",
+            F.when(F.col("was_home"), F.col("h")).otherwise(F.col("a")).alias("goals_for"),
+            F.when(F.col("was_home"), F.col("a")).otherwise(F.col("h")).alias("goals_against"),
+            "kickoff_time")
     per_venue = (rounds.where(C.not_assistant_manager("position"))
                  .groupBy("league", "season", "round", "team", "was_home")
                  .agg(F.min_by(F.struct("kickoff_time", "team_h_score", "team_a_score"),
@@ -135,12 +150,13 @@ def club_matches(rounds: DataFrame) -> DataFrame:
             .agg(F.min("kickoff_time").alias("kickoff_time")))
 
 
-def team_strength(rounds: DataFrame, width: int = WIDTH) -> DataFrame:
+def team_strength(rounds: DataFrame, width: int = WIDTH, per_fixture: bool = False,
+                  include_latest: bool = False) -> DataFrame:
     """Per club row, goals for and against and their rolling prior means."""
-    matches = club_matches(rounds)
+    matches = club_matches(rounds, per_fixture)
     df = prior_means(matches, CLUB, CLUB_ORDER,
                      {"rolling_5_goals_for": "goals_for", "rolling_5_goals_against": "goals_against"},
-                     width)
+                     width, include_current=include_latest)
     return df.select("league", "season", "round", "team", "kickoff_time", "goals_for",
                      "goals_against", "rolling_5_goals_for", "rolling_5_goals_against")
 
@@ -152,16 +168,23 @@ def with_opponent_name(panel: DataFrame, clubs: DataFrame) -> DataFrame:
     return panel.join(names, ["league", "season", "opponent_team"], "left")
 
 
-def opponent_strength_join(panel: DataFrame, clubs: DataFrame, strength: DataFrame) -> DataFrame:
+def opponent_strength_join(panel: DataFrame, clubs: DataFrame, strength: DataFrame,
+                           per_fixture: bool = False) -> DataFrame:
     """Attach the opponent's rolling goals form. A row whose opponent has two
-    club rows in the round appears twice; one with none appears once."""
+    club rows in the round appears twice; one with none appears once. With
+    ``per_fixture`` (and club rows built per fixture) the opponent's row of
+    the same kickoff is joined, so every row appears exactly once."""
     named = with_opponent_name(panel, clubs)
     form = strength.select(
         "league", "season", "round", F.col("team").alias("opponent_team_name"),
         F.col("kickoff_time").alias("opponent_kickoff_time"),
         F.col("rolling_5_goals_for").alias("opponent_rolling_5_goals_for"),
         F.col("rolling_5_goals_against").alias("opponent_rolling_5_goals_against"))
-    return named.join(form, ["league", "season", "round", "opponent_team_name"], "left")
+    keys = ["league", "season", "round", "opponent_team_name"]
+    if per_fixture:
+        cond = [named[k] == form[k] for k in keys] + [named["kickoff_time"] == form["opponent_kickoff_time"]]
+        return named.join(form, cond, "left").drop(*[form[k] for k in keys])
+    return named.join(form, keys, "left")
 
 
 def latest_team_form(strength: DataFrame) -> DataFrame:

@@ -66,9 +66,12 @@ def with_chunks(df: DataFrame, entity: Sequence[str], split_by: Sequence[str],
 
 def prior_means(df: DataFrame, entity: Sequence[str], order: Sequence[str],
                 values: dict[str, ColumnLike], width: int = 5,
-                split_by: Sequence[str] | None = None, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+                split_by: Sequence[str] | None = None, hot_min_rows: int = HOT_MIN_ROWS,
+                include_current: bool = False) -> DataFrame:
     """Add one column per ``values`` entry: the mean of the value over the
-    entity's previous ``width`` rows in ``order`` (current row excluded).
+    entity's previous ``width`` rows in ``order`` (current row excluded), or
+    over the last ``width`` rows up to and including the current one with
+    ``include_current``.
 
     ``split_by`` names leading columns of ``order`` (for example season and
     round) that cut a hot entity's sequence into chunks; see the module notes.
@@ -76,15 +79,16 @@ def prior_means(df: DataFrame, entity: Sequence[str], order: Sequence[str],
     before the shuffle that also de-duplicates them) are used as they are.
     Without ``split_by`` the plain window is used.
     """
+    lag = 0 if include_current else 1
     if not split_by:
-        w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-width, -1)
+        w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-(width - 1 + lag), -lag)
         return df.select("*", *[F.avg(_c(v)).over(w).alias(name) for name, v in values.items()])
-    return _prior_means_split(df, list(entity), list(order), values, width, list(split_by), hot_min_rows)
+    return _prior_means_split(df, list(entity), list(order), values, width, list(split_by), hot_min_rows, lag)
 
 
 def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
                        values: dict[str, ColumnLike], width: int,
-                       split_by: list[str], hot_min_rows: int) -> DataFrame:
+                       split_by: list[str], hot_min_rows: int, lag: int = 1) -> DataFrame:
     if order[: len(split_by)] != split_by:
         raise ValueError("split_by must be a prefix of order")
     keys = chunk_columns(split_by)
@@ -94,7 +98,7 @@ def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
         added = [c for c in (keys + [HOT, UNSPLIT]) if c in df.columns]
     if UNSPLIT in df.columns:
         # No hot entity: the plain window over the entity.
-        w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-width, -1)
+        w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-(width - 1 + lag), -lag)
         out = df.select("*", *[F.avg(_c(v)).over(w).alias(n) for n, v in values.items()])
         return out.drop(*added)
     chunk = entity + keys
@@ -103,7 +107,7 @@ def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
 
     base = df.select("*", *[_c(values[n]).cast("double").alias(tmp[n]) for n in names])
     in_chunk = Window.partitionBy(*chunk).orderBy(*order)
-    frame = in_chunk.rowsBetween(-width, -1)
+    frame = in_chunk.rowsBetween(-(width - 1 + lag), -lag)
     ranked = base.select(
         "*",
         F.row_number().over(in_chunk).alias("__rn"),
@@ -131,7 +135,9 @@ def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
                 F.lit(width)).alias("__halo"))
 
     joined = ranked.join(halos, on=chunk, how="left")
-    need = F.greatest(F.lit(width) + 1 - F.col("__rn"), F.lit(0))
+    # Rows of the frame that lie before the chunk: the frame reaches
+    # width - 1 + lag rows back and the chunk holds rn - 1 of them.
+    need = F.greatest(F.lit(width - 1 + lag) - (F.col("__rn") - 1), F.lit(0))
     halo = F.coalesce(F.col("__halo"), F.array().cast(halos.schema["__halo"].dataType))
     used = F.slice(halo, F.greatest(F.size(halo) - need + 1, F.lit(1)), need)
     out = []

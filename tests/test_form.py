@@ -54,3 +54,42 @@ def test_hot_and_ordinary_players_mix(spark, odd):
     j = plain.join(mixed, ["element", "kickoff_time"])
     assert j.count() == plain.count()
     assert j.where(~(F.col("a").eqNullSafe(F.col("b")) | (F.abs(F.col("a") - F.col("b")) < 1e-9))).count() == 0
+
+
+def test_include_current_small_case(spark):
+    # Points 2, 4, 12: the last row's lagged form is 3, with its own match 6.
+    rows = [("L", "p", "2025-26", i + 1, v) for i, v in enumerate([2, 4, 12])]
+    df = spark.createDataFrame(rows, "league string, name string, season string, round int, v int")
+    for split in (None, ["season", "round"]):
+        lagged = prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split,
+                             hot_min_rows=0).orderBy("round").toPandas()["m"].tolist()
+        current = prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split,
+                              hot_min_rows=0, include_current=True).orderBy("round").toPandas()["m"].tolist()
+        assert lagged[-1] == 3 and current == [2, 3, 6]
+
+
+def test_include_current_split_equals_plain(spark, odd):
+    rounds = spark.read.parquet(f"{odd}/player_rounds.parquet").where(F.col("position") != "AM").distinct()
+    order = ["season", "round", "kickoff_time", "element"]
+    plain = prior_means(rounds, ["league", "name"], order, {"a": "total_points"}, include_current=True) \
+        .select("element", "kickoff_time", "a")
+    split = prior_means(rounds, ["league", "name"], order, {"a": "total_points"}, split_by=["season", "round"],
+                        hot_min_rows=50, include_current=True) \
+        .select("element", "kickoff_time", F.col("a").alias("b"))
+    j = plain.join(split, ["element", "kickoff_time"])
+    assert j.count() == plain.count()
+    assert j.where(~(F.abs(F.col("a") - F.col("b")) < 1e-9)).count() == 0
+
+
+def test_per_fixture_keeps_every_match_once(spark, odd):
+    from matchform.operators import features as feat
+    rounds = spark.read.parquet(f"{odd}/player_rounds.parquet")
+    clubs = spark.read.parquet(f"{odd}/clubs.parquet")
+    matches = feat.club_matches(rounds, per_fixture=True)
+    keys = ["league", "season", "round", "team", "kickoff_time"]
+    assert matches.count() == matches.select(*keys).distinct().count()
+    panel = feat.clean_panel(rounds, columns=["team", "opponent_team"])
+    joined = feat.opponent_strength_join(panel, clubs, feat.team_strength(rounds, per_fixture=True), per_fixture=True)
+    assert joined.count() == panel.count()
+    default = feat.opponent_strength_join(panel, clubs, feat.team_strength(rounds))
+    assert default.count() >= panel.count()
