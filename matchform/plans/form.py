@@ -40,7 +40,7 @@ def player_feature_table(spark: SparkSession, root: str, out_path: str | None =
     under the shared checkpoint location) and read back from there."""
     feats = feat.build_player_features(Tables(spark, root).player_rounds)
     out_path = out_path or fresh_path(spark, "player_features")
-    (spread_for_write(feats, ["league", "season"], ["element", "kickoff_time"]).write.mode("overwrite")
+    (spread_for_write(feats, ["league", "season"]).write.mode("overwrite")
      .partitionBy("league", "season").parquet(out_path))
     back = spark.read.parquet(out_path)
     return back.select(*feats.columns)

@@ -447,6 +447,6 @@ def training_table(spark: SparkSession, root: str, out_path: str | None = None)
                 f for f in feat.MODEL_FEATURES if f != "position"], "hit_5plus", "hit_6plus"]
     out_path = out_path or fresh_path(spark, "training_table")
     from matchform.session import spread_for_write
-    (spread_for_write(m.select(*cols), ["season"], MATRIX_KEY).write.mode("overwrite")
+    (spread_for_write(m.select(*cols), ["season"]).write.mode("overwrite")
      .partitionBy("season").parquet(out_path))
     return spark.read.parquet(out_path).select(*cols)

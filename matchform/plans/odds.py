@@ -18,7 +18,7 @@ def ingest_historical_odds(spark: SparkSession, root: str, out_path: str | None
     usable prices), written partitioned by league and season and read back."""
     typed = O.typed_match_odds(Tables(spark, root).match_odds)
     out_path = out_path or fresh_path(spark, "match_odds")
-    (spread_for_write(typed, ["league", "season"], ["home_team", "away_team", "match_date"])
+    (spread_for_write(typed, ["league", "season"])
      .write.mode("overwrite").partitionBy("league", "season").parquet(out_path))
     return spark.read.parquet(out_path).select(*typed.columns)
 

@@ -85,14 +85,9 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-WRITE_SPREAD = 8
-
-
-def spread_for_write(df, partitions: list[str], key: list[str], spread: int = WRITE_SPREAD):
-    """Shuffle rows so each output partition (``partitions`` values) is written
-    by at most ``spread`` tasks, chosen by a hash of the row ``key``: files per
-    partition stay bounded, and one very large partition is split across
-    tasks instead of landing on a single writer."""
-    from pyspark.sql import functions as F
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(spread))
-    return df.repartition(*[F.col(c) for c in partitions], salt)
+def spread_for_write(df, partitions: list[str]):
+    """Lay rows out for a write partitioned by ``partitions``: the rebalance
+    hint lets adaptive execution coalesce small output partitions into few
+    files and split a very large one across several writer tasks, so neither
+    small files nor one hot partition dominate."""
+    return df.hint("rebalance", *partitions)
