@@ -31,11 +31,17 @@ from matchform.sources import landed as L
 
 
 def landed_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
-    """New files of one landed table under ``root`` as a stream."""
-    reader = spark.readStream.schema(S.TABLES[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """New files of one landed table as a stream: the files of the table's
+    folder ``<root>/<table>.parquet`` when it is a folder of part files, else
+    the ``<table>*.parquet`` files landing directly under ``root``."""
+    reader = spark.readStream.schema(S.TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    folder = f"{root.rstrip('/')}/{table}.parquet"
+    p, fs = LOG.fs_path(spark, folder)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(root)
 
 
 def _run(query_writer, checkpoint: str) -> None:

@@ -67,3 +67,12 @@ def test_prediction_stream_equals_runs_applied_in_order(spark, odd):
     key = [k for k in key if k in got.columns]
     got = got.sort_values(key, na_position="first").reset_index(drop=True)
     assert_same(got, want, key=list(got.columns))
+
+
+def test_stream_reads_a_table_folder_of_part_files(spark, odd):
+    root = tempfile.mkdtemp(prefix="stream-dir-")
+    spark.read.parquet(f"{odd}/live_odds.parquet").repartition(3).write.parquet(f"{root}/live_odds.parquet")
+    got = jobs.live_odds_stream_consensus(spark, root).toPandas()
+    want = O.latest_consensus(spark.read.schema(LIVE_ODDS).parquet(f"{odd}/live_odds.parquet")) \
+        .select(*jobs.CONSENSUS_COLUMNS).toPandas()
+    assert_same(got, want, key=["id"])
