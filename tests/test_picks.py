@@ -135,3 +135,14 @@ def test_value_picks_match_reference_sql(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(picks.value_picks(spark, root).toPandas(), duck(reference_sql("plans/value_picks.sql"), root),
                 key=["league", "rank"])
+
+
+@pytest.mark.parametrize("job,tail,key", [
+    (picks.lineup_per_formation, "lineup_per_formation", ["league", "season", "gw", "formation", "slot"]),
+    (picks.team_of_week, "team_of_week", ["league", "season", "gw", "slot"]),
+], ids=["lineup_per_formation", "team_of_week"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lineups_match_reference_sql(spark, scale, job, tail, key):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    sql = reference_sql("plans/greedy_lineups.sql") + "\n" + reference_sql(f"plans/{tail}.sql")
+    assert_same(job(spark, root).toPandas(), duck(sql, root), key=key)
