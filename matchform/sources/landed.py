@@ -99,19 +99,29 @@ def parse_feeds(feeds: DataFrame) -> DataFrame:
         ((F.col("status") == 200) & F.col("doc.history").isNotNull()).alias("usable"))
 
 
-def latest_usable_fetches(feeds: DataFrame) -> DataFrame:
+def fetch_summary(feeds: DataFrame) -> DataFrame:
+    """One row per (league, element) from a single parse of its fetches: the
+    newest usable fetch (``fetched_at``, ``history``; null when none was
+    usable), the number of fetches and whether any was usable."""
+    parsed = parse_feeds(feeds)
+    newest = F.max_by(F.struct("fetched_at", "history"), F.when(F.col("usable"), F.col("fetched_at")))
+    return (parsed.groupBy("league", "element")
+            .agg(newest.alias("best"), F.count(F.lit(1)).alias("n_fetches"),
+                 F.max(F.col("usable").cast("int")).alias("ok"))
+            .select("league", "element", F.col("best.fetched_at").alias("fetched_at"),
+                    F.col("best.history").alias("history"), "n_fetches", (F.col("ok") == 1).alias("usable")))
+
+
+def latest_usable_fetches(feeds: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per (league, element) the usable fetch with the greatest ``fetched_at``."""
-    usable = parse_feeds(feeds).where("usable")
-    return latest_per_group(usable, ["league", "element"], ["fetched_at"],
-                            keep=["fetched_at", "history"])
+    summary = summary if summary is not None else fetch_summary(feeds)
+    return summary.where("usable").select("league", "element", "fetched_at", "history")
 
 
-def failed_elements(feeds: DataFrame) -> DataFrame:
+def failed_elements(feeds: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Players none of whose fetches was usable, with their fetch count."""
-    parsed = parse_feeds(feeds)
-    return (parsed.groupBy("league", "element")
-            .agg(F.count(F.lit(1)).alias("n_fetches"), F.max(F.col("usable").cast("int")).alias("ok"))
-            .where(F.col("ok") == 0).drop("ok"))
+    summary = summary if summary is not None else fetch_summary(feeds)
+    return summary.where(~F.col("usable")).select("league", "element", "n_fetches")
 
 
 def history_rows(fetches: DataFrame) -> DataFrame:
