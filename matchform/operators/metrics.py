@@ -10,7 +10,9 @@ task. Instead rows are first counted per (model, score) (a partial
 aggregate), scores are cut into buckets at approximate quantiles, the running
 sums are taken within each bucket, and each bucket adds the totals of the
 buckets above it, read from a table with one row per (model, bucket). The
-result is exact; the quantiles only balance the buckets.
+result is exact; the quantiles only balance the buckets. The count table,
+read by several branches, is materialised once in the shared checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.session import materialize
+
 EPS = 2.220446049250313e-16
 BUCKETS = 64
 TIES = ["name", "kickoff_time", "element"]
@@ -76,7 +80,7 @@ def class_totals(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 @_grouped
 def pr_curve(df: DataFrame, group: Sequence[str], score: str, label: Column) -> DataFrame:
     """Precision and recall at every distinct score threshold."""
-    counts = score_counts(df, group, score, label)
+    counts = materialize(score_counts(df, group, score, label))
     cum = cumulative_counts(counts, group).join(class_totals(counts, group), list(group))
     return cum.select(*group, F.col("score").alias("threshold"), F.col("tp").cast("bigint").alias("tp"),
                       F.col("fp").cast("bigint").alias("fp"),
@@ -89,7 +93,7 @@ def ranking_metrics(df: DataFrame, group: Sequence[str], score: str, label: Colu
     """n, positives, ROC AUC (ties count a half) and average precision
     (step-wise, not trapezoid) per group."""
     group = list(group)
-    counts = score_counts(df, group, score, label)
+    counts = materialize(score_counts(df, group, score, label))
     cum = cumulative_counts(counts, group).join(class_totals(counts, group), group)
     auc_term = F.col("pos") * (F.col("N") - F.col("fp") + F.col("neg") / F.lit(2.0))
     ap_term = F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))
