@@ -256,7 +256,7 @@ def train_balanced(spark: SparkSession, root: str, setting: Setting = BALANCED)
                                  "val_auc double, val_average_precision double")
 
 
-def tune_regressor(spark: SparkSession, root: str, grid=REGRESSOR_GRID, parallelism: int = 6) -> DataFrame:
+def tune_regressor(spark: SparkSession, root: str, grid=REGRESSOR_GRID, parallelism: int = 12) -> DataFrame:
     """Rank each round of listed regressor settings by validation MAE."""
     train, valid = _split(cached_matrix(spark, root, feat.NO_ODDS_FEATURES))
     stages = assembler_stages(feat.NO_ODDS_FEATURES)
@@ -273,7 +273,7 @@ def tune_regressor(spark: SparkSession, root: str, grid=REGRESSOR_GRID, parallel
     return df.withColumn("rank", F.row_number().over(w))
 
 
-def tune_classifier(spark: SparkSession, root: str, grid=CLASSIFIER_GRID, parallelism: int = 6) -> DataFrame:
+def tune_classifier(spark: SparkSession, root: str, grid=CLASSIFIER_GRID, parallelism: int = 12) -> DataFrame:
     """Rank the listed 6+ classifier settings by validation average precision,
     with log loss."""
     train, valid = _split(cached_matrix(spark, root, feat.NO_ODDS_FEATURES))
