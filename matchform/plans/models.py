@@ -298,10 +298,9 @@ def tune_classifier(spark: SparkSession, root: str, grid=CLASSIFIER_GRID, parall
 
 
 def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | None):
-    """The threshold classifiers saved under ``model_dir``, fitted and saved
-    there first if absent."""
-    matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
-    train = matrix.where(F.col("season") != CURRENT_SEASON)
+    """The threshold classifiers saved under ``model_dir`` (by default the
+    tables' model folder); any that are missing are fitted on the matrix and
+    saved there first. The matrix is only built when something must be fitted."""
     model_dir = _model_dir(spark, model_dir, root)
     models = {}
     missing = []
@@ -311,11 +310,13 @@ def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | Non
         except Exception:
             missing.append(t)
     if missing:
+        matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
+        train = matrix.where(F.col("season") != CURRENT_SEASON)
         fitted = fit_threshold_classifiers(train, feat.MODEL_FEATURES, thresholds=missing)
         for t, m in fitted.items():
             m.write().overwrite().save(f"{model_dir}/threshold={t}")
             models[t] = m
-    return models, train, model_dir
+    return models, model_dir
 
 
 def importance_table(spark: SparkSession, models: dict[int, PipelineModel], model_dir: str,
@@ -347,7 +348,7 @@ def importance_table(spark: SparkSession, models: dict[int, PipelineModel], mode
 def feature_importance(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Rank the features of each saved threshold classifier by how often its
     trees split on them, with normalised gain beside it."""
-    models, _, model_dir = load_or_fit_classifiers(spark, root, model_dir)
+    models, model_dir = load_or_fit_classifiers(spark, root, model_dir)
     return importance_table(spark, models, model_dir)
 
 
