@@ -302,13 +302,18 @@ def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | Non
     tables' model folder); any that are missing are fitted on the matrix and
     saved there first. The matrix is only built when something must be fitted."""
     model_dir = _model_dir(spark, model_dir, root)
-    models = {}
-    missing = []
-    for t in THRESHOLDS:
-        try:
-            models[t] = PipelineModel.load(f"{model_dir}/threshold={t}")
-        except Exception:
-            missing.append(t)
+
+    def load(t):
+        def run():
+            try:
+                return t, PipelineModel.load(f"{model_dir}/threshold={t}")
+            except Exception:
+                return t, None
+        return run
+
+    loaded = dict(fit_all([load(t) for t in THRESHOLDS]))
+    models = {t: m for t, m in loaded.items() if m is not None}
+    missing = [t for t in THRESHOLDS if loaded[t] is None]
     if missing:
         matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
         train = matrix.where(F.col("season") != CURRENT_SEASON)
