@@ -198,8 +198,3 @@ def sqlite_contains(c: str | Column, term: str) -> Column:
     folded = "".join(ch.lower() if "A" <= ch <= "Z" else ch for ch in term)
     pattern = "%" + folded.replace("\\", "\\\\") + "%"
     return ascii_lower(c).like(pattern)
-
-
-def first_row(order: list[Column]) -> Column:
-    """Sort key struct for ``min_by``/``max_by`` style picks."""
-    return F.struct(*order)

@@ -69,3 +69,18 @@ def test_current_season_ingest_matches_reference_sql(spark, scale):
     sql = SNAP + reference_sql("plans/current_season.sql")
     assert_same(ingest.ingest_current_season(spark, root).toPandas(), duck(sql, root),
                 key=["league", "element", "kickoff_time"])
+
+
+def test_failed_fetch_report_lists_players_without_a_usable_fetch(spark, odd):
+    from matchform.plans import ingest
+    from matchform.session import fresh_path
+    from pyspark.sql import functions as F
+    out = fresh_path(spark, "current_season_test")
+    ingest.ingest_current_season(spark, odd, out_path=out)
+    report = ingest.failed_fetches_report(spark, out)
+    feeds = spark.read.parquet(f"{odd}/player_feeds.parquet")
+    usable = (feeds.where((F.col("status") == 200) & F.get_json_object("body", "$.history").isNotNull())
+              .select("league", "element").distinct())
+    assert report.join(usable, ["league", "element"]).count() == 0
+    everyone = feeds.select("league", "element").distinct().count()
+    assert report.count() + usable.count() == everyone
