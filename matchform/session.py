@@ -7,10 +7,12 @@ takes the only copy of an intermediate result with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,19 +45,41 @@ def configure(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate output: the session's
-    ``spark.checkpoint.dir``, else the context's checkpoint folder, else the
-    configured warehouse location."""
-    path = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-            or spark.conf.get("spark.sql.warehouse.dir", None))
+    """The shared folder for intermediate output: the session's
+    ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    Where neither is set, a local session gets a folder of its own; on a
+    cluster that is an error, since executors do not see each other's disks.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = tempfile.mkdtemp(prefix="matchform-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A new, unused location under the shared folder for one run's output."""
-    return f"{shared_dir(spark)}/matchform/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused location under the shared folder for one run's output.
+
+    Its folder is removed when the session's JVM ends."""
+    folder = f"{shared_dir(spark)}/matchform/{label}-{uuid.uuid4().hex[:12]}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{folder}/data"
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate that several steps reuse to the shared folder and
+    read it back: it is computed once and survives lost executors."""
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
