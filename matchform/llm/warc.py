@@ -23,7 +23,7 @@ from matchform.session import fresh_path, stage_table
 
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 16_000_000
-LEAST_PAYLOAD = 100
+LEAST_PAYLOAD, MOST_TASKS = 100, 50_000
 RECORD = ("page_id {}, url string, record_type string, refers_to {}, payload_bytes long, "
           "payload_digest string, payload binary, file string, offset long")
 
@@ -139,7 +139,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, id_type:
     where the record lies. Ids that are not of ``id_type`` come back null."""
     ranges = (archives.where("length > 0")
               .select("file", "length", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")).alias("start")))
-    ranges = ranges.repartition(F.col("file"), F.col("start"))
+    # A row is a whole range of bytes, so rows must not be packed together by their own small size.
+    ranges = ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS), "file", "start")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
