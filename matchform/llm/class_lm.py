@@ -81,46 +81,62 @@ def exchange(pairs: DataFrame, size: int, classes: int = CLASSES, rounds: int =
     """Sort units into classes by exchange: in each round every unit moves to the
     class that makes the class bigrams most likely, the others held in place.
 
-    ``pairs`` stays distributed; a round sends out the classes and brings back,
-    for each unit, how often it stands before and after every class (a table of
-    ``size`` by twice ``classes``). Half of the units move at a time, so that
-    like units do not change places for ever. Returns the class of each unit and
-    the class bigram counts.
+    ``pairs`` stays distributed: a round sends out the classes and their bigram
+    counts and brings back one class for each unit. Half of the units move at a
+    time, so that like units do not change places for ever. Returns the class of
+    each unit and the class bigram counts.
     """
     rng = np.random.default_rng(1)
-    rows = pairs.select("a", "b", "n").agg(F.count("*")).first()[0]
     of = np.arange(size) % classes
 
-    def contexts() -> tuple[np.ndarray, np.ndarray]:
+    def bigrams() -> np.ndarray:
         now = of.copy()
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            out = np.zeros((2, size, classes))
+            out = np.zeros((classes, classes))
             for p in batches:
-                np.add.at(out[0], (p["a"], now[p["b"]]), p["n"])
-                np.add.at(out[1], (p["b"], now[p["a"]]), p["n"])
+                np.add.at(out, (now[p["a"]], now[p["b"]]), p["n"])
             at = np.nonzero(out)
-            yield pd.DataFrame({"side": at[0], "unit": at[1], "class": at[2], "n": out[at]})
-        found = (pairs.mapInPandas(add, "side int, unit int, class int, n double")
-                 .groupBy("side", "unit", "class").agg(F.sum("n").alias("n")).toPandas())
-        out = np.zeros((2, size, classes))
-        out[found["side"], found["unit"], found["class"]] = found["n"]
-        return out[0], out[1]
-
-    def table(after: np.ndarray) -> np.ndarray:
+            yield pd.DataFrame({"a": at[0], "b": at[1], "n": out[at]})
         out = np.zeros((classes, classes))
-        np.add.at(out, of, after)
+        for r in (pairs.mapInPandas(add, "a int, b int, n double").groupBy("a", "b")
+                  .agg(F.sum("n").alias("n")).collect()):
+            out[r["a"], r["b"]] = r["n"]
         return out
 
-    for step in range(rounds if rows else 0):
-        after, before = contexts()
-        joint = table(after) + 0.5
-        left, right = joint.sum(1), joint.sum(0)
-        gain = after @ np.log(joint / left[:, None]).T + before @ np.log(joint / left[:, None])
-        gain -= before.sum(1)[:, None] * np.log(right)
-        move = rng.random(size) < (0.5 if step < rounds - 1 else 1)
-        of = np.where(move & (after.sum(1) > 0), gain.argmax(1), of)
-    return of, table(contexts()[0]) if rows else np.zeros((classes, classes))
+    def best(joint: np.ndarray) -> dict[int, int]:
+        now, share = of.copy(), np.log((joint + 0.5) / (joint + 0.5).sum(1)[:, None])
+        total = np.log((joint + 0.5).sum(0))
+
+        def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            out = np.zeros((2 * classes, size))  # after each unit, then before it
+            for p in batches:
+                np.add.at(out, (now[p["b"]], p["a"]), p["n"])
+                np.add.at(out, (classes + now[p["a"]], p["b"]), p["n"])
+            at = np.nonzero(out)
+            yield pd.DataFrame({"unit": at[1], "class": at[0], "n": out[at]})
+
+        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                n = np.zeros((len(batch), 2 * classes))
+                for row, near_by in enumerate(batch["near"]):
+                    for x in near_by:
+                        n[row, x["class"]] = x["n"]
+                after, before = n[:, :classes], n[:, classes:]
+                gain = after @ share.T + before @ share - before.sum(1)[:, None] * total
+                yield pd.DataFrame({"unit": batch["unit"], "class": gain.argmax(1)})
+
+        rows = (pairs.mapInPandas(near, "unit int, class int, n double").groupBy("unit", "class")
+                .agg(F.sum("n").alias("n")).groupBy("unit").agg(F.collect_list(F.struct("class", "n")).alias("near"))
+                .mapInPandas(choose, "unit int, class int"))
+        return {r["unit"]: r["class"] for r in rows.collect()}
+
+    for _ in range(rounds):
+        found = best(bigrams())
+        for unit, to in found.items():
+            if rng.random() < 0.5:
+                of[unit] = to
+    return of, bigrams()
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
