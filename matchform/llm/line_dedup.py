@@ -90,6 +90,20 @@ def edits_within(long: Column, short: Column, k: int) -> Column:
         F.transform(F.split(short, ""), equal_rows(rows)), start, step, lambda s: s["cost"]))
 
 
+def within(long: Column, short: Column, k: int, ends: int = 16) -> Column:
+    """Whether two lines (``long`` not the shorter) are within ``k`` edits.
+
+    Along a diagonal the distance never falls, so lines whose first or last few
+    characters already differ too much are told apart by those alone."""
+    size = F.length(short)
+    more = F.length(long) - size
+    head = edits_within(F.substring(long, F.lit(1), more + ends), F.substring(short, 1, ends), k)
+    tail = edits_within(F.substring(F.reverse(long), F.lit(1), more + ends), F.substring(F.reverse(short), 1, ends), k)
+    whole = edits_within(long, short, k)
+    return F.when(size <= 2 * ends, whole <= k).otherwise(
+        F.when(head > k, False).otherwise(F.when(tail > k, False).otherwise(whole <= k)))
+
+
 def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
     """Links between different lines within ``edits`` of each other, as
     ``line_id`` pairs ``a`` and ``b``. Lines under ``min_length`` characters
@@ -104,7 +118,7 @@ def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> Dat
     texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
     texts = stage_table(texts, "line-texts")
     both = (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"))
-    return both.where(edits_within(F.col("x"), F.col("y"), edits) <= edits).select("a", "b")
+    return both.where(within(F.col("x"), F.col("y"), edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20, id_col: str = "doc_id",
