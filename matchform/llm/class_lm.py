@@ -77,65 +77,61 @@ def count_pairs(texts: DataFrame, units: Units) -> DataFrame:
     return texts.select("text").mapInPandas(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def exchange(pairs: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def neighbours_of_units(pairs: DataFrame, size: int) -> DataFrame:
+    """One row per unit with all units it stands next to and how often: those
+    after it under their own number, those before it under theirs plus ``size``.
+    A row is bounded by twice the number of units."""
+    near = pairs.select(F.col("a").alias("unit"), F.col("b").alias("near"), "n").union(
+        pairs.select("b", F.col("a") + size, "n"))
+    return near.groupBy("unit").agg(F.collect_list("near").alias("near"), F.collect_list("n").alias("n"))
+
+
+def exchange(units: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """Sort units into classes by exchange: in each round every unit moves to the
     class that makes the class bigrams most likely, the others held in place.
 
-    ``pairs`` stays distributed: a round sends out the classes and their bigram
-    counts and brings back one class for each unit. Half of the units move at a
-    time, so that like units do not change places for ever. Returns the class of
-    each unit and the class bigram counts.
+    ``units`` (see ``neighbours_of_units``) stays distributed: a round sends out
+    the classes and their bigram counts and brings back one class for each unit.
+    Half of the units move at a time, so that like units do not change places for
+    ever. Returns the class of each unit and the class bigram counts.
     """
     rng = np.random.default_rng(1)
     of = np.arange(size) % classes
 
+    def tally(batch: pd.DataFrame, now: np.ndarray) -> np.ndarray:
+        """How often each class follows a unit, then how often it comes before."""
+        near, n = np.concatenate(batch["near"].tolist()), np.concatenate(batch["n"].tolist())
+        row = np.repeat(np.arange(len(batch)), [len(x) for x in batch["near"]])
+        at = row * 2 * classes + now[near % size] + near // size * classes
+        return np.bincount(at, n, len(batch) * 2 * classes).reshape(-1, 2 * classes)
+
     def bigrams() -> np.ndarray:
         now = of.copy()
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out = np.zeros((classes, classes))
-            for p in batches:
-                np.add.at(out, (now[p["a"]], now[p["b"]]), p["n"])
+            for batch in batches:
+                np.add.at(out, now[batch["unit"]], tally(batch, now)[:, :classes])
             at = np.nonzero(out)
             yield pd.DataFrame({"a": at[0], "b": at[1], "n": out[at]})
         out = np.zeros((classes, classes))
-        for r in (pairs.mapInPandas(add, "a int, b int, n double").groupBy("a", "b")
-                  .agg(F.sum("n").alias("n")).collect()):
+        for r in units.mapInPandas(add, "a int, b int, n double").groupBy("a", "b").agg(F.sum("n").alias("n")).collect():
             out[r["a"], r["b"]] = r["n"]
         return out
 
-    def best(joint: np.ndarray) -> dict[int, int]:
-        now, share = of.copy(), np.log((joint + 0.5) / (joint + 0.5).sum(1)[:, None])
-        total = np.log((joint + 0.5).sum(0))
-
-        def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            out = np.zeros((2 * classes, size))  # after each unit, then before it
-            for p in batches:
-                np.add.at(out, (now[p["b"]], p["a"]), p["n"])
-                np.add.at(out, (classes + now[p["a"]], p["b"]), p["n"])
-            at = np.nonzero(out)
-            yield pd.DataFrame({"unit": at[1], "class": at[0], "n": out[at]})
+    for _ in range(rounds):
+        now, joint = of.copy(), bigrams() + 0.5
+        share, total = np.log(joint / joint.sum(1)[:, None]), np.log(joint.sum(0))
 
         def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                n = np.zeros((len(batch), 2 * classes))
-                for row, near_by in enumerate(batch["near"]):
-                    for x in near_by:
-                        n[row, x["class"]] = x["n"]
+                n = tally(batch, now)
                 after, before = n[:, :classes], n[:, classes:]
                 gain = after @ share.T + before @ share - before.sum(1)[:, None] * total
                 yield pd.DataFrame({"unit": batch["unit"], "class": gain.argmax(1)})
-
-        rows = (pairs.mapInPandas(near, "unit int, class int, n double").groupBy("unit", "class")
-                .agg(F.sum("n").alias("n")).groupBy("unit").agg(F.collect_list(F.struct("class", "n")).alias("near"))
-                .mapInPandas(choose, "unit int, class int"))
-        return {r["unit"]: r["class"] for r in rows.collect()}
-
-    for _ in range(rounds):
-        found = best(bigrams())
-        for unit, to in found.items():
+        for r in sorted(units.mapInPandas(choose, "unit int, class int").collect()):
             if rng.random() < 0.5:
-                of[unit] = to
+                of[r["unit"]] = r["class"]
     return of, bigrams()
 
 
@@ -154,7 +150,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     total, types = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     frequent = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     units = Units(frequent)
-    of, joint = exchange(stage_table(count_pairs(training, units), "unit-pairs"), units.count)
+    pairs = stage_table(count_pairs(training, units), "unit-pairs")
+    of, joint = exchange(stage_table(neighbours_of_units(pairs, units.count), "unit-neighbours"), units.count)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
