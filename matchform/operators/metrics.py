@@ -108,16 +108,17 @@ def ranking_metrics(df: DataFrame, group: Sequence[str], score: str, label: Colu
 
 @_grouped
 def binned_auc(df: DataFrame, group: Sequence[str], score: str, label: Column,
-               bins: int = 1 << 16) -> DataFrame:
-    """Approximate ROC AUC from a fixed number of score bins per group (scores
-    rescaled to the group's range); pairs inside one bin count a half. The
-    work after the first aggregate is bounded by ``bins`` per group."""
+               halvings: int = 10) -> DataFrame:
+    """Approximate ROC AUC from score bins that hold about equally many rows,
+    two to the power of ``halvings`` per group, however close together the
+    scores lie; pairs inside one bin count a half."""
     group = list(group)
     scored = df.where(F.col(score).isNotNull())
-    rng = scored.groupBy(*group).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    span = F.col("__hi") - F.col("__lo")
-    b = F.when(span > 0, F.least(F.floor((F.col(score) - F.col("__lo")) / span * bins), F.lit(bins - 1))) \
-        .otherwise(F.lit(0)).cast("int")
+    shares = F.array(*[F.lit(i / 2**halvings) for i in range(1, 2**halvings)])
+    rng = scored.groupBy(*group).agg(F.percentile_approx(score, shares, 20_000).alias("__cuts"))
+    steps = F.array(*[F.lit(2**i) for i in reversed(range(halvings))])
+    b = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("__cuts", at + step - 1) < F.col(score), at + step).otherwise(at))
     y = label.cast("int")
     per_bin = (scored.join(rng, group).groupBy(*group, b.alias("__b"))
                .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))

@@ -27,7 +27,7 @@ from matchform.functions import columns as C
 from matchform.operators import features as feat
 from matchform.operators import metrics as M
 from matchform.operators import odds as O
-from matchform.session import fresh_path
+from matchform.session import fresh_path, path_exists, setting
 from matchform.sources.tables import Tables
 
 SEED = 42
@@ -160,10 +160,11 @@ def cached_matrix(spark: SparkSession, root: str, features: list[str]) -> DataFr
     # Hash partitioning and an order on the row key make the seeded sampling
     # inside the tree learner see the same rows in the same order on every
     # run, so a refit reproduces the same model. Adaptive execution sizes the
-    # partitions from the data (the same data gives the same layout), so a
+    # partitions by their bytes (the same data gives the same layout), so a
     # small matrix is not cut into many tiny tasks per tree and a large one
     # still spreads over the cluster.
-    return m.repartition(*MATRIX_KEY).sortWithinPartitions(*MATRIX_KEY).checkpoint(eager=True)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"):
+        return m.repartition(*MATRIX_KEY).sortWithinPartitions(*MATRIX_KEY).checkpoint(eager=True)
 
 
 # ------------------------------------------------------------------ jobs
@@ -305,10 +306,8 @@ def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | Non
 
     def load(t):
         def run():
-            try:
-                return t, PipelineModel.load(f"{model_dir}/threshold={t}")
-            except Exception:
-                return t, None
+            path = f"{model_dir}/threshold={t}"
+            return t, PipelineModel.load(path) if path_exists(spark, path) else None
         return run
 
     loaded = dict(fit_all([load(t) for t in THRESHOLDS]))

@@ -101,7 +101,7 @@ def search_predictions(spark: SparkSession, root: str, term: str = "vell",
 def percent_text(c: str) -> Column:
     """'37.5%' (one decimal, half away from zero) or '-' when null."""
     return F.when(F.col(c).isNull(), F.lit("-")).otherwise(
-        F.concat(F.format_string("%.1f", F.round(F.col(c) * 100, 1)), F.lit("%")))
+        F.concat(F.round(F.col(c).cast("decimal(20,17)") * 100, 1).cast("string"), F.lit("%")))
 
 
 def picks_report(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -54,7 +54,8 @@ def distinct_values(spark: SparkSession, root: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Share of distinct non-assistant rows reaching 5, 6 and 8 points, per season."""
-    df = Tables(spark, root).player_rounds.where(C.not_assistant_manager("position")).distinct()
+    df = Tables(spark, root).player_rounds.where(C.not_assistant_manager("position")).select(
+        "element", "kickoff_time", "season", "total_points").distinct()
     agg = df.groupBy("season").agg(F.count(F.lit(1)).alias("n_rows"),
                                    *[F.count_if(F.col("total_points") >= t).alias(f"p{t}") for t in THRESHOLDS])
     rows = F.array(*[F.struct(F.lit(t).alias("threshold"), F.col(f"p{t}").alias("n_positive"))
@@ -73,7 +74,8 @@ def approx_player_counts(spark: SparkSession, root: str, rsd: float = 0.02) -> D
 def approx_points_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of points per season and
     position among players who played (rank error at most n / accuracy)."""
-    df = (Tables(spark, root).player_rounds.distinct()
+    df = (Tables(spark, root).player_rounds
+          .select("element", "kickoff_time", "season", "position", "minutes", "total_points").distinct()
           .where(F.col("position").isNotNull() & (F.col("position") != "AM") & (F.col("minutes") > 0))
           .withColumn("position", C.clean_position("position")))
     qs = F.percentile_approx("total_points", F.array(*[F.lit(q) for q in QUANTILES]), accuracy)

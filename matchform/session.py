@@ -88,13 +88,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/matchform/rdd")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a storage failure is raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 @contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, overwriting a partitioned table replaces only the
-    partitions present in the written rows, whatever the session default."""
-    key = "spark.sql.sources.partitionOverwriteMode"
+def setting(spark: SparkSession, key: str, value: str):
+    """Within the block, the session setting ``key`` is ``value``."""
     before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -104,6 +108,12 @@ def dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.set(key, before)
 
 
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, overwriting a partitioned table replaces only the
+    partitions present in the written rows, whatever the session default."""
+    return setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
 def materialize(df):
     """Write a small intermediate that several branches of a job reuse to the
     shared checkpoint folder and read it back, so it is computed once and its
