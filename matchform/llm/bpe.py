@@ -1,7 +1,8 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once.
 
-Texts are split into pre-tokens by the tokenizer's pattern. Distinct pre-tokens
-meet in one shuffle, are encoded there, and return as dictionaries from which
+Texts are split into pre-tokens by the tokenizer's pattern. The distinct
+pre-tokens of blocks of documents meet in one shuffle and are encoded there.
+Their ids return under the pre-token's place in the block's sorted list, and
 each document's ids are put together in order. Decoding looks ids up in the
 table of token bytes, whose size is that of the vocabulary.
 """
@@ -18,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.dictionary import block_words, in_blocks, with_dictionary
+from matchform.llm.dictionary import in_blocks, with_dictionary
 
 #: How the tokenizer parts a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -41,22 +42,33 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     shared = spark.sparkContext.broadcast(ranks)
     split = regex.compile(pattern)
 
+    def words_of(texts: pd.Series) -> list[str]:
+        return sorted({word for text in texts for word in split.findall(text or "")})
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        words = words_of(rows["text"])
+        return pd.DataFrame({"block": rows["block"].iloc[0], "place": range(len(words)), "word": words})
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         whole = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=shared.value, special_tokens={})
+        last: dict[str, bytes] = {}
         for batch in batches:
-            yield pd.DataFrame({"word": batch["word"], "ids": [whole.encode_ordinary(w) for w in batch["word"]]})
+            words = batch.pop("word")
+            ids = {w: last.get(w) or np.array(whole.encode_ordinary(w), "<i4").tobytes() for w in words.unique()}
+            yield batch.assign(ids=words.map(ids))
+            last = {words.iloc[-1]: ids[words.iloc[-1]]} if len(words) else last
 
     def assemble(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ids = dict(zip(words["word"], words["ids"]))
-        empty = [np.zeros(0, "i4")]
+        ids = dict(zip(words_of(rows["text"]), words.sort_values("place")["ids"]))
         return pd.DataFrame({"id": rows["id"], "tokens": [
-            np.concatenate([ids[w] for w in split.findall(t or "")] or empty) for t in rows["text"]]})
+            np.frombuffer(b"".join([ids[w] for w in split.findall(t or "")]), "<i4") for t in rows["text"]]})
 
     blocks = in_blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-    asked = block_words(blocks, lambda t: split.findall(t or ""))
-    encoded = asked.select("word").distinct().mapInPandas(encode, "word string, ids array<int>")
-    return with_dictionary(blocks, asked.join(encoded, "word"), assemble,
-                           f"id {kind}, tokens array<int>").withColumnRenamed("id", id_col)
+    asked = blocks.groupBy("block").applyInPandas(ask, "block int, place int, word string")
+    # Equal words of all blocks lie side by side, so each is encoded once.
+    encoded = asked.repartition("word").sortWithinPartitions("word").mapInPandas(
+        encode, "block int, place int, ids binary")
+    return with_dictionary(blocks, encoded, assemble, f"id {kind}, tokens array<int>").withColumnRenamed("id", id_col)
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens") -> DataFrame:

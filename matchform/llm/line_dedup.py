@@ -31,7 +31,7 @@ def _segment(length: Column, i: int, k: int) -> tuple[Column, Column]:
     return cut(i), cut(i + 1) - cut(i)
 
 
-def _meeting_keys(line: Column, k: int) -> tuple[Column, Column]:
+def _meeting_keys(line: Column, k: int) -> tuple[list[Column], list[Column]]:
     """Hashes of the line's segments, and of its substrings that can equal a
     segment of a line of the same or a smaller length within ``k`` edits."""
     n = F.length(line)
@@ -43,7 +43,15 @@ def _meeting_keys(line: Column, k: int) -> tuple[Column, Column]:
             start, size = _segment(n - less, i, k)
             for shift in range(max(-i, less - (k - i)), min(i, less + (k - i)) + 1):
                 probe.append(F.xxhash64(n - less, F.lit(i), F.substring(line, start + shift + 1, size)))
-    return F.array(*index), F.array_distinct(F.array(*probe))
+    return index, probe
+
+
+def _letters(line: Column) -> Column:
+    """64 bits that tell which characters a line holds an odd number of times,
+    characters 64 code points apart sharing a bit. An edit flips two at most."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"),
+                       lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(c))))
 
 
 def edits_within(long: Column, short: Column, k: int) -> Column:
@@ -104,20 +112,44 @@ def within(long: Column, short: Column, k: int, ends: int = 16) -> Column:
         F.when(head > k, False).otherwise(F.when(tail > k, False).otherwise(whole <= k)))
 
 
+def _shared_segments(lines: DataFrame, edits: int) -> DataFrame:
+    """``seg``, ``line_id`` and ``indexed`` (a segment of the line, else a
+    substring that may match one) of the hashes that different lines share.
+    Every distinct line sends its hashes once."""
+    index, probe = _meeting_keys(F.col("line"), edits)
+    names = [f"k{i}" for i in range(len(index + probe))]
+    hashed = lines.select("line_id", *[key.alias(n) for n, key in zip(names, index + probe)]).dropDuplicates(["line_id"])
+    keyed = (hashed.select("line_id", F.posexplode(F.array(*names)).alias("at", "seg"))
+             .select("seg", "line_id", (F.col("at") < len(index)).alias("indexed")).repartition("seg"))
+    shared = (keyed.groupBy("seg").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+                                       F.max("indexed").alias("indexed"))
+              .where("low < high and indexed").select("seg"))
+    return keyed.join(shared.hint("shuffle_hash"), "seg", "left_semi")
+
+
 def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
     """Links between different lines within ``edits`` of each other, as
     ``line_id`` pairs ``a`` and ``b``. Lines under ``min_length`` characters
-    match only when equal, so they link to nothing here."""
+    match only when equal, so they link to nothing here.
+
+    Of lines that meet, most differ by whole words; their letters tell them
+    apart before they become pairs.
+    """
     lines = lines.where(F.length("line") >= min_length)
-    index, probe = _meeting_keys(F.col("line"), edits)
-    rows = lines.select("line_id", F.length("line").alias("size"), index.alias("index"), probe.alias("probe"))
-    left = rows.select(F.explode("index").alias("seg"), F.col("line_id").alias("b")).distinct()
-    right = rows.select(F.explode("probe").alias("seg"), F.col("line_id").alias("a")).distinct()
-    pairs = stage_table(left.join(right, "seg").where("a != b").select("a", "b").distinct(), "line-pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).toDF("line_id").distinct()
-    texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
-    texts = stage_table(texts, "line-texts")
-    both = (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"))
+    met = stage_table(_shared_segments(lines, edits), "line-segments")
+    texts = stage_table(
+        lines.select("line_id", "line").join(met.select("line_id").distinct(), "line_id", "left_semi")
+        .dropDuplicates(["line_id"]).withColumn("size", F.length("line")).withColumn("letters", _letters(F.col("line"))),
+        "line-texts")
+    sides = met.join(texts.drop("line"), "line_id")
+    short = sides.where("indexed").select("seg", *[F.col(c).alias(f"b_{c}") for c in ("line_id", "size", "letters")])
+    long = sides.where("not indexed").select("seg", *[F.col(c).alias(f"a_{c}") for c in ("line_id", "size", "letters")])
+    pairs = (long.join(short, "seg")
+             .where("(a_size > b_size or (a_size = b_size and a_line_id > b_line_id))")
+             .where(F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * edits)
+             .select(F.col("a_line_id").alias("a"), F.col("b_line_id").alias("b")).distinct())
+    both = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
+            .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b"))
     return both.where(within(F.col("x"), F.col("y"), edits)).select("a", "b")
 
 
