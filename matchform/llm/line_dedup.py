@@ -32,8 +32,8 @@ def _segment(length: Column, i: int, k: int) -> tuple[Column, Column]:
 
 
 def _meeting_keys(line: Column, k: int) -> tuple[list[Column], list[Column]]:
-    """Hashes of the line's segments, and of its substrings that can equal a
-    segment of a line of the same or a smaller length within ``k`` edits."""
+    """Hashes of the line's segments, and of its other substrings that can equal
+    a segment of a line of the same or a smaller length within ``k`` edits."""
     n = F.length(line)
     index, probe = [], []
     for i in range(k + 1):
@@ -42,7 +42,8 @@ def _meeting_keys(line: Column, k: int) -> tuple[list[Column], list[Column]]:
         for less in range(k + 1):
             start, size = _segment(n - less, i, k)
             for shift in range(max(-i, less - (k - i)), min(i, less + (k - i)) + 1):
-                probe.append(F.xxhash64(n - less, F.lit(i), F.substring(line, start + shift + 1, size)))
+                if less or shift:
+                    probe.append(F.xxhash64(n - less, F.lit(i), F.substring(line, start + shift + 1, size)))
     return index, probe
 
 
@@ -113,7 +114,7 @@ def within(long: Column, short: Column, k: int, ends: int = 16) -> Column:
 
 
 def _shared_segments(lines: DataFrame, edits: int) -> DataFrame:
-    """``seg``, ``line_id`` and ``indexed`` (a segment of the line, else a
+    """``seg``, ``line_id`` and ``indexed`` (a segment of the line, else another
     substring that may match one) of the hashes that different lines share.
     Every distinct line sends its hashes once."""
     index, probe = _meeting_keys(F.col("line"), edits)
@@ -127,6 +128,17 @@ def _shared_segments(lines: DataFrame, edits: int) -> DataFrame:
     return keyed.join(shared.hint("shuffle_hash"), "seg", "left_semi")
 
 
+def _texts_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct lines with these ids. A table of bits, of the same size for
+    any number of ids, keeps most other lines from being shuffled."""
+    bit = F.shiftright("line_id", 18).bitwiseAND(63).cast("int")
+    slot = F.pmod("line_id", F.lit(1 << 18)).alias("slot")
+    bits = ids.groupBy(slot).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    likely = (lines.select("line_id", "line", slot).join(F.broadcast(bits), "slot")
+              .where(F.getbit("bits", bit) == 1).select("line_id", "line"))
+    return likely.dropDuplicates(["line_id"]).join(ids, "line_id", "left_semi")
+
+
 def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
     """Links between different lines within ``edits`` of each other, as
     ``line_id`` pairs ``a`` and ``b``. Lines under ``min_length`` characters
@@ -138,12 +150,12 @@ def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> Dat
     lines = lines.where(F.length("line") >= min_length)
     met = stage_table(_shared_segments(lines, edits), "line-segments")
     texts = stage_table(
-        lines.select("line_id", "line").join(met.select("line_id").distinct(), "line_id", "left_semi")
-        .dropDuplicates(["line_id"]).withColumn("size", F.length("line")).withColumn("letters", _letters(F.col("line"))),
+        _texts_of(lines, met.select("line_id").distinct())
+        .withColumn("size", F.length("line")).withColumn("letters", _letters(F.col("line"))),
         "line-texts")
     sides = met.join(texts.drop("line"), "line_id")
     short = sides.where("indexed").select("seg", *[F.col(c).alias(f"b_{c}") for c in ("line_id", "size", "letters")])
-    long = sides.where("not indexed").select("seg", *[F.col(c).alias(f"a_{c}") for c in ("line_id", "size", "letters")])
+    long = sides.select("seg", *[F.col(c).alias(f"a_{c}") for c in ("line_id", "size", "letters")])
     pairs = (long.join(short, "seg")
              .where("(a_size > b_size or (a_size = b_size and a_line_id > b_line_id))")
              .where(F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * edits)

@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from matchform.llm.decontaminate import contamination, remove_passages
-from matchform.llm.line_dedup import drop_repeated_lines, edits_within, line_report, within
+from matchform.llm.line_dedup import drop_repeated_lines, edits_within, line_report, similar_lines, within
 
 
 def test_edit_distance_agrees_with_the_full_table(spark):
@@ -76,3 +76,23 @@ def test_passages_are_cut_and_the_rest_stays(spark):
     texts = {r.doc_id: r.text for r in remove_passages(docs, bench).collect()}
     assert texts == {1: "Before, ! After.", 2: "Clean: text.", 3: None}
     assert {r.doc_id for r in remove_passages(docs, bench, max_share=0.5).collect()} == {2, 3}
+
+
+def test_links_agree_with_comparison_of_all_lines(spark):
+    rng = random.Random(5)
+    base = ["".join(rng.choice("abcde é") for _ in range(n)) for n in (19, 20, 21, 33, 50)]
+    lines = set(base)
+    for line in base * 14:
+        chars = list(line)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(chars))
+            chars[at:at + 1] = rng.choice(["", "z", chars[at] + "y"])
+        lines.add("".join(chars))
+    rows = spark.createDataFrame([(x,) for x in sorted(lines)] * 2, "line string").withColumn(
+        "line_id", F.xxhash64("line"))
+    ids = {r.line_id: r.line for r in rows.collect()}
+    got = {frozenset((ids[r.a], ids[r.b])) for r in similar_lines(rows).collect()}
+    long = rows.distinct().where("length(line) >= 20")
+    want = {frozenset((r.x, r.y)) for r in long.select(F.col("line").alias("x")).crossJoin(
+        long.select(F.col("line").alias("y"))).where("x < y and levenshtein(x, y) <= 2").collect()}
+    assert want and got == want
