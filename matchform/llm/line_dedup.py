@@ -99,18 +99,32 @@ def edits_within(long: Column, short: Column, k: int) -> Column:
         F.transform(F.split(short, ""), equal_rows(rows)), start, step, lambda s: s["cost"]))
 
 
+def _past_shared_start(pair: Column, steps: tuple[int, ...] = (2048, 1024, 512, 256, 128, 64, 32, 16, 8)) -> Column:
+    """Both lines of a pair, reversed, without most of the start they share."""
+    x, y = pair["x"], pair["y"]
+    same = lambda at, n: (at + n <= F.length(y)) & (F.substring(x, at + 1, n) == F.substring(y, at + 1, n))
+    shared = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, n: F.when(same(at, n), at + n).otherwise(at))
+    return let(shared, lambda at: F.struct(F.reverse(F.substring(x, at + 1, F.length(x))).alias("x"),
+                                           F.reverse(F.substring(y, at + 1, F.length(y))).alias("y")))
+
+
 def within(long: Column, short: Column, k: int, ends: int = 16) -> Column:
     """Whether two lines (``long`` not the shorter) are within ``k`` edits.
 
+    What they share at both ends adds nothing to the distance and is left out.
     Along a diagonal the distance never falls, so lines whose first or last few
-    characters already differ too much are told apart by those alone."""
-    size = F.length(short)
-    more = F.length(long) - size
-    head = edits_within(F.substring(long, F.lit(1), more + ends), F.substring(short, 1, ends), k)
-    tail = edits_within(F.substring(F.reverse(long), F.lit(1), more + ends), F.substring(F.reverse(short), 1, ends), k)
-    whole = edits_within(long, short, k)
-    return F.when(size <= 2 * ends, whole <= k).otherwise(
-        F.when(head > k, False).otherwise(F.when(tail > k, False).otherwise(whole <= k)))
+    remaining characters differ too much are told apart by those alone."""
+    def compare(pair: Column) -> Column:
+        x, y = pair["x"], pair["y"]
+        size = F.length(y)
+        more = F.length(x) - size
+        head = edits_within(F.substring(x, F.lit(1), more + ends), F.substring(y, 1, ends), k)
+        tail = edits_within(F.substring(F.reverse(x), F.lit(1), more + ends), F.substring(F.reverse(y), 1, ends), k)
+        whole = edits_within(x, y, k)
+        return F.when(size == 0, more <= k).when(size <= 2 * ends, whole <= k).otherwise(
+            F.when(head > k, False).otherwise(F.when(tail > k, False).otherwise(whole <= k)))
+    pair = F.struct(long.alias("x"), short.alias("y"))
+    return let(let(let(pair, _past_shared_start), _past_shared_start), compare)
 
 
 def _shared_segments(lines: DataFrame, edits: int) -> DataFrame:
@@ -121,7 +135,8 @@ def _shared_segments(lines: DataFrame, edits: int) -> DataFrame:
     names = [f"k{i}" for i in range(len(index + probe))]
     hashed = lines.select("line_id", *[key.alias(n) for n, key in zip(names, index + probe)]).dropDuplicates(["line_id"])
     keyed = (hashed.select("line_id", F.posexplode(F.array(*names)).alias("at", "seg"))
-             .select("seg", "line_id", (F.col("at") < len(index)).alias("indexed")).repartition("seg"))
+             .select("seg", "line_id", (F.col("at") < len(index)).alias("indexed"))
+             .where("seg is not null").repartition("seg"))
     shared = (keyed.groupBy("seg").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                        F.max("indexed").alias("indexed"))
               .where("low < high and indexed").select("seg"))
