@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
-from matchform.operators.windows import (HOT, UNSPLIT, chunk_columns, earliest_per_group,
-                                        latest_per_group, prior_means, with_chunks)
+from matchform.operators.windows import earliest_per_group, latest_per_group, prior_means
 
 PLAYER = ["league", "name"]
 # Rows equal in these columns are copies of one player-match row.
 ROW_KEY = ["element", "kickoff_time"]
 PLAYER_ORDER = ["season", "round", "kickoff_time", "element"]
-PLAYER_SPLIT = ["season", "round"]
+PLAYER_SPLIT = ["season"]
 CLUB = ["league", "team"]
 CLUB_ORDER = ["season", "round", "kickoff_time"]
 WIDTH = 5
@@ -53,19 +52,16 @@ def clean_panel(rounds: DataFrame, chunked: bool = False, columns: list[str] | N
     de-duplication: the result is the same and the scan reads only what the
     job uses.
 
-    With ``chunked`` the rows are first given the player window's chunk
-    columns (hot players split by season and round) and hash-partitioned by
-    player and chunk; the de-duplication and the rolling windows then reuse
-    that one shuffle instead of each shuffling again.
+    With ``chunked`` the rows are first hash-partitioned by player and season;
+    the de-duplication and the rolling windows then reuse that one shuffle
+    instead of each shuffling again.
     """
     df = rounds.where(C.not_assistant_manager("position"))
     if columns is not None:
         keep = list(dict.fromkeys(list(columns) + PLAYER + PLAYER_ORDER + ROW_KEY + ["position"]))
         df = df.select(*keep)
     if chunked:
-        df = with_chunks(df, PLAYER, PLAYER_SPLIT)
-        parts = PLAYER + [c for c in chunk_columns(PLAYER_SPLIT) if c in df.columns]
-        df = df.repartition(*parts)
+        df = df.repartition(*PLAYER, *PLAYER_SPLIT)
     df = df.distinct()
     return df.select(*[
         C.clean_position("position").alias("position") if c == "position"
@@ -75,10 +71,6 @@ def clean_panel(rounds: DataFrame, chunked: bool = False, columns: list[str] | N
     ])
 
 
-def drop_chunks(df: DataFrame) -> DataFrame:
-    return df.drop(HOT, UNSPLIT, *chunk_columns(PLAYER_SPLIT))
-
-
 def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True,
                     include_latest: bool = False) -> DataFrame:
     """Rolling form, expected-stat and clean-sheet features for every panel row.
@@ -100,7 +92,7 @@ def player_features(panel: DataFrame, width: int = WIDTH, split: bool = True,
     df = prior_means(panel, PLAYER, PLAYER_ORDER, values, width,
                      split_by=PLAYER_SPLIT if split else None, include_current=include_latest)
     cs_prob = F.exp(-F.col("rolling_5_xGA"))
-    return (drop_chunks(df).withColumn("rolling_5_defcon_rate", F.coalesce(F.col("__defcon"), F.lit(0.0)))
+    return (df.withColumn("rolling_5_defcon_rate", F.coalesce(F.col("__defcon"), F.lit(0.0)))
             .drop("__defcon")
             .withColumn("estimated_cs_prob", cs_prob)
             .withColumn("estimated_cs_points", C.clean_sheet_points("position", cs_prob)))
@@ -203,8 +195,7 @@ def points_form(rounds: DataFrame, width: int = WIDTH) -> DataFrame:
     """Distinct non-assistant rows with ``form``: mean points of the player's
     previous ``width`` rows."""
     panel = clean_panel(rounds, chunked=True, columns=["total_points", "minutes"])
-    return drop_chunks(prior_means(panel, PLAYER, PLAYER_ORDER, {"form": "total_points"}, width,
-                                   split_by=PLAYER_SPLIT))
+    return prior_means(panel, PLAYER, PLAYER_ORDER, {"form": "total_points"}, width, split_by=PLAYER_SPLIT)
 
 
 __all__ = [

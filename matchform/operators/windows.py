@@ -7,14 +7,11 @@ entity, current row excluded, ignoring nulls (a null still uses a slot)".
 The plain form is ``avg(c) over (partition by entity order by ... rows between
 width preceding and 1 preceding)``, which sends every row of an entity to one
 task. Entities are keyed on names, and a single common name can hold a large
-share of all rows, so hot entities (more rows than a threshold, found from
-per-entity counts) have their sequence split into chunks (for players: one
-chunk per season and round). Each chunk computes its in-chunk sums and counts
-with a window partitioned by the chunk, and receives a "halo": the last
-``width`` rows before it, gathered from one small row per chunk (its own
-tail). No task holds more than one chunk of a hot entity, and the halo
-window runs over one row per hot chunk. Ordinary entities stay one chunk and
-take the plain window, so the extra work is proportional to the hot rows.
+share of all rows, so a sequence can be split into chunks (for players: one
+per season). Each chunk computes its own sums and counts with a window
+partitioned by the chunk, and receives a "halo": the last ``width`` rows before
+it, gathered from the last ``width`` rows of each earlier chunk. No task holds
+more than one chunk, and the window over chunks runs over one row for each.
 """
 
 from __future__ import annotations
@@ -31,77 +28,33 @@ def _c(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-HOT_MIN_ROWS = 500_000
-MAX_HOT_ENTITIES = 100_000
-HOT = "__hot"
-# Marks rows whose entities were checked and none was hot: the plain window applies.
-UNSPLIT = "__unsplit"
-
-
-def chunk_columns(split_by: Sequence[str]) -> list[str]:
-    return [f"__k_{c}" for c in split_by]
-
-
-def with_chunks(df: DataFrame, entity: Sequence[str], split_by: Sequence[str],
-                hot_min_rows: int = HOT_MIN_ROWS, max_hot: int = MAX_HOT_ENTITIES) -> DataFrame:
-    """Mark entities with more than ``hot_min_rows`` rows as hot and give their
-    rows chunk columns from ``split_by``; other entities get one chunk.
-
-    The hot list comes from per-entity counts (a partial aggregate) and holds
-    at most ``max_hot`` entities (the largest), so broadcasting it has a fixed
-    size bound whatever the data; entities left out are simply not split,
-    which changes the plan but never the result.
-    """
-    entity = list(entity)
-    hot = (df.groupBy(*entity).count().where(F.col("count") > hot_min_rows)
-           .orderBy(F.col("count").desc(), *entity).limit(max_hot)
-           .select(*entity, F.lit(True).alias(HOT)))
-    if hot.isEmpty():
-        return df.withColumn(UNSPLIT, F.lit(True))
-    flagged = df.join(F.broadcast(hot), entity, "left").withColumn(HOT, F.coalesce(F.col(HOT), F.lit(False)))
-    for c, k in zip(split_by, chunk_columns(split_by)):
-        flagged = flagged.withColumn(k, F.when(F.col(HOT), F.col(c)))
-    return flagged
-
-
 def prior_means(df: DataFrame, entity: Sequence[str], order: Sequence[str],
                 values: dict[str, ColumnLike], width: int = 5,
-                split_by: Sequence[str] | None = None, hot_min_rows: int = HOT_MIN_ROWS,
+                split_by: Sequence[str] | None = None,
                 include_current: bool = False) -> DataFrame:
     """Add one column per ``values`` entry: the mean of the value over the
     entity's previous ``width`` rows in ``order`` (current row excluded), or
     over the last ``width`` rows up to and including the current one with
     ``include_current``.
 
-    ``split_by`` names leading columns of ``order`` (for example season and
-    round) that cut a hot entity's sequence into chunks; see the module notes.
-    Rows already carrying chunk columns (from ``with_chunks``, typically added
-    before the shuffle that also de-duplicates them) are used as they are.
-    Without ``split_by`` the plain window is used.
+    ``split_by`` names leading columns of ``order`` (for example season) that
+    cut every entity's sequence into chunks; see the module notes. They and the
+    entity's columns must not be null. Without ``split_by`` the plain window is
+    used.
     """
     lag = 0 if include_current else 1
     if not split_by:
         w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-(width - 1 + lag), -lag)
         return df.select("*", *[F.avg(_c(v)).over(w).alias(name) for name, v in values.items()])
-    return _prior_means_split(df, list(entity), list(order), values, width, list(split_by), hot_min_rows, lag)
+    return _prior_means_split(df, list(entity), list(order), values, width, list(split_by), lag)
 
 
 def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
                        values: dict[str, ColumnLike], width: int,
-                       split_by: list[str], hot_min_rows: int, lag: int = 1) -> DataFrame:
+                       split_by: list[str], lag: int) -> DataFrame:
     if order[: len(split_by)] != split_by:
         raise ValueError("split_by must be a prefix of order")
-    keys = chunk_columns(split_by)
-    added = []
-    if UNSPLIT not in df.columns and not all(k in df.columns for k in keys):
-        df = with_chunks(df, entity, split_by, hot_min_rows)
-        added = [c for c in (keys + [HOT, UNSPLIT]) if c in df.columns]
-    if UNSPLIT in df.columns:
-        # No hot entity: the plain window over the entity.
-        w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-(width - 1 + lag), -lag)
-        out = df.select("*", *[F.avg(_c(v)).over(w).alias(n) for n, v in values.items()])
-        return out.drop(*added)
-    chunk = entity + keys
+    chunk = entity + split_by
     names = list(values)
     tmp = {n: f"__v{i}" for i, n in enumerate(names)}
 
@@ -115,16 +68,12 @@ def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
         *[F.count(tmp[n]).over(frame).alias(f"{tmp[n]}_n") for n in names],
     )
 
-    # Hot chunks only: the last `width` values of each chunk, in order, taken
-    # from the rows before the window so the window runs once.
+    # The last `width` values of each chunk, in order.
     inner = [c for c in order if c not in split_by]
     tail_rows = F.struct(*[F.col(c) for c in inner], *[F.col(tmp[n]) for n in names])
-    sorted_rows = F.array_sort(F.collect_list(tail_rows))
-    tails = (base.where(F.col(HOT)).groupBy(*chunk, *split_by)
-             .agg(sorted_rows.alias("__all"))
-             .select(*chunk, *split_by,
-                     F.slice("__all", F.greatest(F.size("__all") - width + 1, F.lit(1)), F.lit(width))
-                     .alias("__tail")))
+    tails = (base.select(*chunk, tail_rows.alias("__row"), F.lead(F.lit(1), width).over(in_chunk).alias("__later"))
+             .where("__later is null").groupBy(*chunk)
+             .agg(F.array_sort(F.collect_list("__row")).alias("__tail")))
     # The halo of a chunk: the tails of the entity's previous `width` chunks
     # (each chunk has at least one row), flattened, last `width` entries.
     over_chunks = Window.partitionBy(*entity).orderBy(*split_by).rowsBetween(-width, -1)
@@ -148,8 +97,7 @@ def _prior_means_split(df: DataFrame, entity: list[str], order: list[str],
         total = F.coalesce(F.col(f"{t}_s"), F.lit(0.0)) + h_sum
         count = F.col(f"{t}_n") + h_cnt
         out.append(F.when(count > 0, total / count).alias(n))
-    keep = [c for c in df.columns if c not in added]
-    return joined.select(*keep, *out)
+    return joined.select(*df.columns, *out)
 
 
 def _adder(field: str):

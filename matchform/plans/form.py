@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchform.operators import features as feat
 from matchform.session import fresh_path, spread_for_write
 from matchform.operators.windows import top_n_per_group
+from matchform.plans.ingest import whole_panel
 from matchform.sources.tables import Tables
 
 GAMEWEEK = ["league", "season", "round"]
@@ -67,3 +68,23 @@ def opponent_strength_join(spark: SparkSession, root: str) -> DataFrame:
         "element", "kickoff_time", "opponent_kickoff_time", "league", "season", "round", "name",
         "team", "opponent_team_name", "opponent_rolling_5_goals_for",
         "opponent_rolling_5_goals_against")
+
+
+def price_trend(spark: SparkSession, root: str, width: int = 5) -> DataFrame:
+    """Per player of a league's latest season, how price and mean points moved
+    over the last ``width`` matches; form is set against the matches before."""
+    panel = whole_panel(Tables(spark, root)).select(
+        "league", "element", "season", "round", "kickoff_time", "name", "team", "position", "value", "total_points")
+    latest = panel.groupBy("league").agg(F.max("season").alias("latest"))
+    rows = top_n_per_group(panel, ["league", "element"], [F.desc("season"), F.desc("round"), F.desc("kickoff_time")],
+                           2 * width, "back")
+    recent = F.col("back") <= width
+    last = F.min_by(F.struct("season", "name", "team", "position", "kickoff_time", "value"), "back").alias("last")
+    trend = rows.groupBy("league", "element").agg(
+        last, F.max_by("value", F.when(recent, F.col("back"))).alias("first_value"),
+        F.avg(F.when(recent, F.col("total_points"))).alias("form"),
+        F.avg(F.when(~recent, F.col("total_points"))).alias("earlier"))
+    return trend.join(latest, "league").where("last.season = latest").select(
+        "league", "element", "last.name", "last.team", "last.position", F.col("last.kickoff_time").alias("last_kickoff"),
+        "last.value", (F.col("last.value") - F.col("first_value")).alias("value_change"),
+        "form", (F.col("form") - F.col("earlier")).alias("form_change"))

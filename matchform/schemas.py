@@ -59,6 +59,8 @@ FIXTURE_LIST = _struct(
 
 PLAYER_FEEDS = _struct(("element", _L), ("league", _S), ("fetched_at", _TS), ("status", _I), ("body", _S))
 
+GAMEWEEK_FILES = _struct(("path", _S), ("league", _S), ("season", _S), ("body", _S))
+
 PREDICTION_LOG = _struct(
     ("id", _L), ("league", _S), ("season", _S), ("gw", _I), ("name", _S), ("position", _S),
     ("team", _S), ("opponent_team_name", _S), ("was_home", _B), ("price", _D),
@@ -89,6 +91,7 @@ TABLES: dict[str, T.StructType] = {
     "prediction_log": PREDICTION_LOG,
     "prediction_batch": PREDICTION_BATCH,
     "backtest_scores": BACKTEST_SCORES,
+    "gameweek_files": GAMEWEEK_FILES,
 }
 
 # Game-state snapshot document (the body of a bootstrap_docs row).

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform import schemas as S
+from matchform.functions import columns as C
+from matchform.sources.tables import read_table
 
 # Columns of the historical odds files and their names here (dots and
 # comparison signs are not usable column names).
@@ -80,3 +82,49 @@ def scan_odds(spark: SparkSession, base_path: str, season_codes: dict[str, str],
 def write_history_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV with a header, replacing what ``path`` held."""
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+GAMEWEEK_TYPES = {
+    "name": "string", "position": "string", "team": "string", "element": "bigint", "round": "int",
+    "kickoff_time": "timestamp", "opponent_team": "int", "was_home": "boolean", "team_h_score": "int",
+    "team_a_score": "int", "total_points": "int", "minutes": "int", "starts": "int", "expected_goals": "double",
+    "expected_assists": "double", "expected_goal_involvements": "double", "expected_goals_conceded": "double",
+    "defensive_contribution": "int", "value": "int",
+}
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line, without their quoting."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*(?:""[^"]*)*"|[^,]*)'), F.lit(1))
+    return F.transform(raw, lambda f: F.when(f.startswith('"'), F.replace(
+        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def _typed_field(text: Column, kind: str) -> Column:
+    """An empty or unparsable field is null; whole numbers may end in '.0'."""
+    if kind == "string":
+        return text
+    if kind in ("int", "bigint"):
+        number = text.try_cast("double")
+        return F.when(number == F.floor(number), number.try_cast(kind))
+    return C.number_from_text(text) if kind == "double" else text.try_cast(kind)
+
+
+def parse_gameweek_files(files: DataFrame) -> DataFrame:
+    """One typed row per data line of landed gameweek files (``league``,
+    ``season`` and ``body``, the whole text). Columns are matched by the names
+    in each file's first line; a column that a file lacks is null."""
+    lines = F.split("body", "\r?\n")
+    rows = (files.select("league", "season", _fields(F.get(lines, F.lit(0))).alias("header"),
+                         F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("line"))
+            .where("line != ''").select("league", "season", "header", _fields(F.col("line")).alias("fields")))
+
+    def field(name: str) -> Column:
+        at = F.array_position("header", name).cast("int")
+        return F.when(at > 0, F.nullif(F.get("fields", at - 1), F.lit("")))
+    return rows.select("league", "season", *[_typed_field(field(c), k).alias(c) for c, k in GAMEWEEK_TYPES.items()])
+
+
+def gameweek_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The landed gameweek files of all seasons as one typed table."""
+    return parse_gameweek_files(read_table(spark, root, "gameweek_files"))

@@ -23,8 +23,7 @@ def test_prior_mean_small_case(spark):
     df = spark.createDataFrame(rows, "league string, name string, season string, round int, v int")
     want = [None, 2, 2, 4, 3, 3, 3.5, 3.5, 1, None, 9]
     for split in (None, ["season", "round"]):
-        got = (prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split,
-                           hot_min_rows=0)
+        got = (prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split)
                .orderBy("round").select("m").toPandas()["m"].tolist())
         got = [None if g != g or g is None else g for g in got]
         assert got == want, (split, got)
@@ -35,7 +34,7 @@ def test_split_prior_mean_equals_plain_window(spark, odd):
     order = ["season", "round", "kickoff_time", "element"]
     vals = {"a": "total_points", "b": "expected_goals"}
     plain = prior_means(rounds, ["league", "name"], order, vals).select("element", "kickoff_time", "a", "b")
-    split = prior_means(rounds, ["league", "name"], order, vals, split_by=["season", "round"], hot_min_rows=50) \
+    split = prior_means(rounds, ["league", "name"], order, vals, split_by=["season", "round"]) \
         .select("element", "kickoff_time", F.col("a").alias("a2"), F.col("b").alias("b2"))
     j = plain.join(split, ["element", "kickoff_time"])
     bad = j.where(~(F.col("a").eqNullSafe(F.col("a2")) | (F.abs(F.col("a") - F.col("a2")) < 1e-9))
@@ -44,13 +43,12 @@ def test_split_prior_mean_equals_plain_window(spark, odd):
     assert bad.count() == 0
 
 
-def test_hot_and_ordinary_players_mix(spark, odd):
-    # Split only players above 100 rows: both paths run in one plan.
+def test_prior_mean_split_by_season_equals_plain_window(spark, odd):
     rounds = spark.read.parquet(f"{odd}/player_rounds.parquet").where(F.col("position") != "AM").distinct()
     order = ["season", "round", "kickoff_time", "element"]
     plain = prior_means(rounds, ["league", "name"], order, {"a": "minutes"}).select("element", "kickoff_time", "a")
-    mixed = prior_means(rounds, ["league", "name"], order, {"a": "minutes"}, split_by=["season", "round"],
-                        hot_min_rows=100).select("element", "kickoff_time", F.col("a").alias("b"))
+    mixed = prior_means(rounds, ["league", "name"], order, {"a": "minutes"}, split_by=["season"]) \
+        .select("element", "kickoff_time", F.col("a").alias("b"))
     j = plain.join(mixed, ["element", "kickoff_time"])
     assert j.count() == plain.count()
     assert j.where(~(F.col("a").eqNullSafe(F.col("b")) | (F.abs(F.col("a") - F.col("b")) < 1e-9))).count() == 0
@@ -61,10 +59,8 @@ def test_include_current_small_case(spark):
     rows = [("L", "p", "2025-26", i + 1, v) for i, v in enumerate([2, 4, 12])]
     df = spark.createDataFrame(rows, "league string, name string, season string, round int, v int")
     for split in (None, ["season", "round"]):
-        lagged = prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split,
-                             hot_min_rows=0).orderBy("round").toPandas()["m"].tolist()
-        current = prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split,
-                              hot_min_rows=0, include_current=True).orderBy("round").toPandas()["m"].tolist()
+        lagged = prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split).orderBy("round").toPandas()["m"].tolist()
+        current = prior_means(df, ["league", "name"], ["season", "round"], {"m": "v"}, 5, split_by=split, include_current=True).orderBy("round").toPandas()["m"].tolist()
         assert lagged[-1] == 3 and current == [2, 3, 6]
 
 
@@ -73,8 +69,7 @@ def test_include_current_split_equals_plain(spark, odd):
     order = ["season", "round", "kickoff_time", "element"]
     plain = prior_means(rounds, ["league", "name"], order, {"a": "total_points"}, include_current=True) \
         .select("element", "kickoff_time", "a")
-    split = prior_means(rounds, ["league", "name"], order, {"a": "total_points"}, split_by=["season", "round"],
-                        hot_min_rows=50, include_current=True) \
+    split = prior_means(rounds, ["league", "name"], order, {"a": "total_points"}, split_by=["season", "round"], include_current=True) \
         .select("element", "kickoff_time", F.col("a").alias("b"))
     j = plain.join(split, ["element", "kickoff_time"])
     assert j.count() == plain.count()
