@@ -10,6 +10,7 @@ table of token bytes, whose size is that of the vocabulary.
 from __future__ import annotations
 
 import base64
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,28 +43,35 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     shared = spark.sparkContext.broadcast(ranks)
     split = regex.compile(pattern)
 
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: zlib.compress(t.encode()) if t else None)
+
+    def words(packed: bytes | None) -> list[str]:
+        return split.findall(zlib.decompress(packed).decode()) if packed else []
+
     def words_of(texts: pd.Series) -> list[str]:
-        return sorted({word for text in texts for word in split.findall(text or "")})
+        return sorted({word for text in texts for word in words(text)})
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        words = words_of(rows["text"])
-        return pd.DataFrame({"block": rows["block"].iloc[0], "place": range(len(words)), "word": words})
+        asked = words_of(rows["text"])
+        return pd.DataFrame({"block": rows["block"].iloc[0], "place": range(len(asked)), "word": asked})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         whole = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=shared.value, special_tokens={})
         last: dict[str, bytes] = {}
         for batch in batches:
-            words = batch.pop("word")
-            ids = {w: last.get(w) or np.array(whole.encode_ordinary(w), "<i4").tobytes() for w in words.unique()}
-            yield batch.assign(ids=words.map(ids))
-            last = {words.iloc[-1]: ids[words.iloc[-1]]} if len(words) else last
+            asked = batch.pop("word")
+            ids = {w: last.get(w) or np.array(whole.encode_ordinary(w), "<i4").tobytes() for w in asked.unique()}
+            yield batch.assign(ids=asked.map(ids))
+            last = {asked.iloc[-1]: ids[asked.iloc[-1]]} if len(asked) else last
 
-    def assemble(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ids = dict(zip(words_of(rows["text"]), words.sort_values("place")["ids"]))
+    def assemble(rows: pd.DataFrame, encoded: pd.DataFrame) -> pd.DataFrame:
+        ids = dict(zip(words_of(rows["text"]), encoded.sort_values("place")["ids"]))
         return pd.DataFrame({"id": rows["id"], "tokens": [
-            np.frombuffer(b"".join([ids[w] for w in split.findall(t or "")]), "<i4") for t in rows["text"]]})
+            np.frombuffer(b"".join([ids[w] for w in words(t)]), "<i4") for t in rows["text"]]})
 
     blocks = in_blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
+    blocks = blocks.withColumn("text", F.pandas_udf(pack, "binary")("text"))
     asked = blocks.groupBy("block").applyInPandas(ask, "block int, place int, word string")
     # Equal words of all blocks lie side by side, so each is encoded once.
     encoded = asked.repartition("word").sortWithinPartitions("word").mapInPandas(
