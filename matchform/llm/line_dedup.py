@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.components import connected_components
-from matchform.llm.texts import let
+from matchform.llm.texts import let, row_key
 from matchform.session import stage_table
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines with letters or digits, as ``doc``, ``line_no`` (from 0), ``line``
-    and ``line_id``, a hash of the line."""
-    return (docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+    """Lines with letters or digits, as ``doc``, ``key`` (see ``row_key``),
+    ``line_no`` (from 0), ``line`` and ``line_id``, a hash of the line."""
+    return (docs.select(F.col(id_col).alias("doc"), row_key(id_col, text_col).alias("key"),
+                        F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
             .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
             .withColumn("line_id", F.xxhash64("line")))
 
@@ -182,48 +183,54 @@ def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> Dat
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Every line that repeats an earlier one: ``doc``, ``line_no`` and
-    ``class_id``, the hash naming its class of lines.
+    """Every line that repeats an earlier one: ``doc``, ``key`` (see
+    ``row_key``), ``line_no`` and ``class_id``, the hash naming its class of lines.
 
     Classes join equal lines and lines linked by ``similar_lines``, also through
     others; the occurrence with the smallest document id and line number is the
-    one that is not listed. Lines without letters or digits never count. Rows
-    that share an id are one document; a null id comes first.
+    one that is not listed. Lines without letters or digits never count. Only rows
+    equal in both id and text are one document; a null id comes first.
     """
     lines = _lines(docs, id_col, text_col)
     classes = connected_components(similar_lines(lines, edits, min_length))
     placed = stage_table(
-        lines.select("doc", "line_no", "line_id")
+        lines.select("doc", "key", "line_no", "line_id")
         .join(classes.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
-        .select("doc", "line_no", F.coalesce("component", "line_id").alias("class_id")), "line-places")
-    first = (placed.groupBy("class_id").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first"))
+        .select("doc", "key", "line_no", F.coalesce("component", "line_id").alias("class_id")), "line-places")
+    first = (placed.groupBy("class_id").agg(F.count("*").alias("n"), F.min(F.struct("doc", "key", "line_no")).alias("first"))
              .where("n > 1").drop("n"))
     return (placed.join(first, "class_id")
-            .where(~F.struct("doc", "line_no").eqNullSafe(F.col("first"))).select("doc", "line_no", "class_id"))
+            .where(~F.struct("doc", "key", "line_no").eqNullSafe(F.col("first")))
+            .select("doc", "key", "line_no", "class_id"))
 
 
-def _by_document(repeats: DataFrame) -> DataFrame:
-    return repeats.groupBy("doc").agg(F.array_sort(F.collect_set("line_no")).alias("repeats"))
+def _with_repeats(docs: DataFrame, repeats: DataFrame, id_col: str) -> DataFrame:
+    """``docs``, whose ``_row`` is their ``row_key``, with ``_repeats``, the
+    sorted numbers of a row's repeated lines."""
+    by_doc = repeats.groupBy(F.col("doc").alias("_doc"), F.col("key").alias("_key")).agg(
+        F.array_sort(F.collect_set("line_no")).alias("_repeats"))
+    return docs.join(by_doc, (F.col("_row") == F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_doc")), "left")
 
 
 def line_report(docs: DataFrame, edits: int = 2, min_length: int = 20, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Per document its number of lines, how many repeat an earlier line, and
     their sorted numbers (from 0). Null texts have no lines."""
-    by_doc = _by_document(repeated_lines(docs, edits, min_length, id_col, text_col))
-    counts = docs.select(F.col(id_col), F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)).cast("long").alias("n_lines"))
-    return (counts.join(by_doc, counts[id_col].eqNullSafe(by_doc["doc"]), "left")
-            .select(id_col, F.when(F.col("n_lines") < 0, 0).otherwise(F.col("n_lines")).alias("n_lines"),
-                    F.coalesce(F.size("repeats"), F.lit(0)).cast("long").alias("n_repeated"),
-                    F.coalesce("repeats", F.array().cast("array<int>")).alias("repeated_lines")))
+    repeats = repeated_lines(docs, edits, min_length, id_col, text_col)
+    n_lines = F.greatest(F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)), F.lit(0)).cast("long")
+    counts = docs.select(id_col, n_lines.alias("n_lines"), row_key(id_col, text_col).alias("_row"))
+    return (_with_repeats(counts, repeats, id_col)
+            .select(id_col, "n_lines",
+                    F.greatest(F.coalesce(F.size("_repeats"), F.lit(0)), F.lit(0)).cast("long").alias("n_repeated"),
+                    F.coalesce("_repeats", F.array().cast("array<int>")).alias("repeated_lines")))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """Cut repeated lines out of the texts, keeping each one's first occurrence.
     All documents and columns stay."""
-    by_doc = _by_document(repeated_lines(docs, edits, min_length, id_col, text_col)).withColumnRenamed("repeats", "_repeats")
+    repeats = repeated_lines(docs, edits, min_length, id_col, text_col)
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_repeats", i)), "\n")
-    joined = docs.join(by_doc, docs[id_col].eqNullSafe(by_doc["doc"]), "left")
-    return joined.select(*[F.when(F.col("_repeats").isNull(), docs[text_col]).otherwise(kept).alias(text_col)
-                           if c == text_col else docs[c] for c in docs.columns])
+    cut = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(kept)
+    keyed = docs.withColumn("_row", row_key(id_col, text_col))
+    return _with_repeats(keyed, repeats, id_col).withColumn(text_col, cut).select(docs.columns)

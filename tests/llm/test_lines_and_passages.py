@@ -39,6 +39,16 @@ def test_later_copies_of_lines_go(spark):
     assert line_report(docs.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_shared_ids_lose_only_their_own_lines(spark):
+    line = "A line that is long enough to be compared"
+    texts = [f"clean one\n{line}", f"clean two\n{line}", "clean three\nclean four"]
+    for ids in ([None] * 3, [7] * 3):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        found = sorted(r.text for r in drop_repeated_lines(docs).collect())
+        assert found in (sorted([texts[0], "clean two", texts[2]]), sorted(["clean one", texts[1], texts[2]]))
+        assert sorted(r.n_repeated for r in line_report(docs).collect()) == [0, 0, 1]
+
+
 def passages(text, items, window=10):
     """Hit positions and items by comparing every window with every item's."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))
