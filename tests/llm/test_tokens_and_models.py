@@ -6,7 +6,7 @@ import tiktoken
 
 from matchform.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_texts, read_ranks
 from matchform.llm.class_lm import score_texts
-from matchform.llm.licenses import align, scan_licenses
+from matchform.llm.licenses import align, find_licenses, license_templates, scan_licenses
 from matchform.llm.toxicity import drop_toxic, score_toxicity
 
 
@@ -59,3 +59,13 @@ def test_notices_are_aligned_across_small_changes(spark):
         (2, "The license under discussion was released."), (3, None), (4, "the " * 5000 + "Released under the MIT License.")],
         "doc_id long, text string")
     assert {r.doc_id: r.license for r in scan_licenses(docs).collect()} == {1: "Apache-2.0", 2: None, 3: None, 4: "MIT"}
+
+
+def names(text):
+    return [found[0] for found in find_licenses(text, license_templates())]
+
+
+def test_every_copy_of_a_notice_is_looked_at():
+    assert names("All rights reserved. All rights reserved.") == ["all-rights-reserved"]
+    notice = "Licensed under the Apache License, 2.0. "
+    assert names(notice * 2 + "word " * 100 + "version") == ["Apache-2.0"]
