@@ -23,15 +23,33 @@ from pyspark.sql import DataFrame
 
 #: Notices by which works name their license.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD": ["Use of this source code is governed by a BSD-style license."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "all-rights-reserved": ["All rights reserved."],
+    "Apache-2.0": ["Licensed under the {Apache} License, {Version 2.0}.", "Licensed under the {Apache} License {2.0}."],
+    "MIT": ["Released under the {MIT} License."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla} Public License, {v. 2.0}.",
+                "Licensed under the {Mozilla} Public License, {version 2.0}.",
+                "Licensed under the {Mozilla} Public License {2.0}."],
+    "BSD": ["Use of this source code is governed by a {BSD}-style license.", "Released under the {BSD} License."],
+    "BSD-2-Clause": ["Released under the {BSD 2-Clause} License.", "Released under the {2-Clause BSD} License."],
+    "BSD-3-Clause": ["Released under the {BSD 3-Clause} License.", "Released under the {3-Clause BSD} License."],
+    "ISC": ["Released under the {ISC} License."],
+    "Zlib": ["Released under the {zlib} License."],
+    "all-rights-reserved": ["{All rights reserved}."],
 }
+for _short, _long, _versions in (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+                                 ("LGPL", "Library General", ("2.0",)), ("AGPL", "Affero General", ("3.0",))):
+    for _v in _versions:
+        NOTICES[f"{_short}-{_v}"] = [
+            f"Licensed under the GNU {{{_long}}} Public License, {{version {_v}}}.",
+            f"Licensed under the GNU {{{_long}}} Public License {{{_v}}}.",
+            f"redistribute it and/or modify it under the terms of the GNU {{{_long}}} Public License as published by "
+            f"the Free Software Foundation; either {{version {_v}}} of the License, or (at your option) any later version.",
+            f"under the {{{_short} version {_v}}}", f"under the {{{_short} {_v}}}", f"under the {{{_short}v{_v.removesuffix('.0')}}}"]
+for _short, _long in (("BY", ""), ("BY-SA", "ShareAlike"), ("BY-ND", "NoDerivatives"), ("BY-NC", "NonCommercial"),
+                      ("BY-NC-SA", "NonCommercial-ShareAlike"), ("BY-NC-ND", "NonCommercial-NoDerivatives")):
+    for _v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        NOTICES[f"CC-{_short}-{_v}"] = [
+            f"Licensed under {{CC {_short} {_v}}}.",
+            f"This work is licensed under a Creative Commons {{Attribution {_long} {_v}}} International License."]
 
 WORD = re.compile(r"(?:version|v\.?)\s*\d+(?:\.\d+)*|\w+(?:\.\w+)*")
 VERSION = re.compile(r"(?:version|v\.?)\s*(\d+(?:\.\d+)*?)(?:\.0)*")

@@ -69,3 +69,10 @@ def test_every_copy_of_a_notice_is_looked_at():
     assert names("All rights reserved. All rights reserved.") == ["all-rights-reserved"]
     notice = "Licensed under the Apache License, 2.0. "
     assert names(notice * 2 + "word " * 100 + "version") == ["Apache-2.0"]
+
+
+def test_licenses_are_told_from_their_siblings():
+    for text, name in {"Released under the BSD License": "BSD", "Licensed under CC BY 4.0": "CC-BY-4.0",
+                       "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+                       "This work is licensed under the GNU General Public License, version 2": "GPL-2.0"}.items():
+        assert names(text) == [name]
