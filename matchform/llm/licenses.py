@@ -16,6 +16,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import pandas as pd
@@ -77,8 +78,13 @@ def template(name: str, text: str) -> Template:
 
 
 def license_templates() -> list[Template]:
-    """The notices above."""
-    return [template(name, text) for name, notices in NOTICES.items() for text in notices]
+    """The texts of common licenses, the notices above, and SPDX identifiers."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8")
+             for f in files("matchform.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+    out = [template(name, text) for name, text in sorted(texts.items())]
+    out += [template(name, text) for name, notices in NOTICES.items() for text in notices]
+    return out + [template(name, f"SPDX-License-Identifier: {{{name}}}")
+                  for name in sorted({*texts, *NOTICES} - {"BSD", "all-rights-reserved"})]
 
 
 def _rows(text: list[str], template: list[str]) -> Iterator[int]:

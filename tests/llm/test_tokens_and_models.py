@@ -76,3 +76,18 @@ def test_licenses_are_told_from_their_siblings():
                        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
                        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0"}.items():
         assert names(text) == [name]
+
+
+def test_license_texts_and_second_licenses_are_found(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+        the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+        NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+        EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY."""
+    docs = spark.createDataFrame([(1, mit), (2, "Licensed under the Apache License, Version 2.0, or the MIT License.")],
+                                 "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in scan_licenses(docs).collect()) == [
+        (1, "MIT"), (2, "Apache-2.0"), (2, "MIT")]
