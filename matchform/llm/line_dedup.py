@@ -5,6 +5,9 @@ the shorter one is cut into, at nearly the same place. So lines meet through
 hashes of segments and of the few substrings that can match them, and only
 lines that meet are compared, by a bit-parallel edit distance over the diagonal
 band that ``k`` edits can reach.
+
+Sentences are compared like lines, so a passage that repeats inside a longer or
+changed line is found too.
 """
 
 from __future__ import annotations
@@ -17,11 +20,29 @@ from matchform.llm.texts import let, row_key
 from matchform.session import stage_table
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines with letters or digits, as ``doc``, ``key`` (see ``row_key``),
-    ``line_no`` (from 0), ``line`` and ``line_id``, a hash of the line."""
+def _sentences(line: Column, min_length: int) -> Column:
+    """A line cut after its sentences, white space included. Shorter sentences
+    than ``min_length`` stay with the next one, or with the one before at the end."""
+    more = f"(?=.{{{min_length}}})"
+    ends = rf"[.!?…]+[\"'”’)\]]*\s+{more}|[。！？]+{more}|\z"
+    return F.regexp_extract_all(line, F.lit(f"(?s).{{{min_length},}}?(?:{ends})"), F.lit(0))
+
+
+def _lines(docs: DataFrame, id_col: str, text_col: str, min_length: int) -> DataFrame:
+    """Lines and sentences with letters or digits, as ``doc``, ``key`` (see
+    ``row_key``), ``line_no`` (from 0), ``part`` (the sentence's number, or -1 for
+    the whole line), ``parts`` (sentences in the line), ``line`` and ``line_id``,
+    a hash of it. The only sentence of a line is not listed again."""
+    def units(cut: Column) -> Column:
+        return F.when(F.size(cut) > 1, F.transform(cut, lambda x, i: F.struct(
+            i.alias("part"), F.size(cut).alias("parts"), F.rtrim(x).alias("line"))))
+    whole = F.array(F.struct(F.lit(-1).alias("part"), F.lit(0).alias("parts"), F.col("line").alias("line")))
     return (docs.select(F.col(id_col).alias("doc"), row_key(id_col, text_col).alias("key"),
                         F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+            .select("doc", "key", "line_no", F.explode(F.concat(whole, F.coalesce(
+                let(_sentences(F.col("line"), min_length), units),
+                F.array().cast("array<struct<part:int,parts:int,line:string>>")))).alias("unit"))
+            .select("doc", "key", "line_no", "unit.*")
             .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
             .withColumn("line_id", F.xxhash64("line")))
 
@@ -183,54 +204,70 @@ def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> Dat
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Every line that repeats an earlier one: ``doc``, ``key`` (see
-    ``row_key``), ``line_no`` and ``class_id``, the hash naming its class of lines.
+    """Every line or sentence that repeats an earlier one: ``doc``, ``key``,
+    ``line_no``, ``part`` and ``parts`` (see ``_lines``), and ``class_id``, the
+    hash naming its class.
 
     Classes join equal lines and lines linked by ``similar_lines``, also through
     others; the occurrence with the smallest document id and line number is the
     one that is not listed. Lines without letters or digits never count. Only rows
     equal in both id and text are one document; a null id comes first.
     """
-    lines = _lines(docs, id_col, text_col)
+    place = ["doc", "key", "line_no", "part"]
+    lines = _lines(docs, id_col, text_col, min_length)
     classes = connected_components(similar_lines(lines, edits, min_length))
     placed = stage_table(
-        lines.select("doc", "key", "line_no", "line_id")
+        lines.select(*place, "parts", "line_id")
         .join(classes.select(F.col("id").alias("line_id"), "component"), "line_id", "left")
-        .select("doc", "key", "line_no", F.coalesce("component", "line_id").alias("class_id")), "line-places")
-    first = (placed.groupBy("class_id").agg(F.count("*").alias("n"), F.min(F.struct("doc", "key", "line_no")).alias("first"))
+        .select(*place, "parts", F.coalesce("component", "line_id").alias("class_id")), "line-places")
+    first = (placed.groupBy("class_id").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("first"))
              .where("n > 1").drop("n"))
     return (placed.join(first, "class_id")
-            .where(~F.struct("doc", "key", "line_no").eqNullSafe(F.col("first")))
-            .select("doc", "key", "line_no", "class_id"))
+            .where(~F.struct(*place).eqNullSafe(F.col("first"))).select(*place, "parts", "class_id"))
 
 
 def _with_repeats(docs: DataFrame, repeats: DataFrame, id_col: str) -> DataFrame:
     """``docs``, whose ``_row`` is their ``row_key``, with ``_repeats``, the
-    sorted numbers of a row's repeated lines."""
-    by_doc = repeats.groupBy(F.col("doc").alias("_doc"), F.col("key").alias("_key")).agg(
-        F.array_sort(F.collect_set("line_no")).alias("_repeats"))
+    sorted numbers of a row's repeated lines, and ``_parts``, the repeated
+    sentences of its other lines."""
+    whole = F.array_contains("sentences", -1) | (F.size("sentences") == F.col("parts"))
+    by_doc = (repeats.groupBy(F.col("doc").alias("_doc"), F.col("key").alias("_key"), "line_no")
+              .agg(F.array_sort(F.collect_set("part")).alias("sentences"), F.max("parts").alias("parts"))
+              .groupBy("_doc", "_key")
+              .agg(F.array_sort(F.collect_list(F.when(whole, F.col("line_no")))).alias("_repeats"),
+                   F.array_sort(F.collect_list(F.when(~whole, F.struct("line_no", "sentences")))).alias("_parts")))
     return docs.join(by_doc, (F.col("_row") == F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_doc")), "left")
 
 
 def line_report(docs: DataFrame, edits: int = 2, min_length: int = 20, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Per document its number of lines, how many repeat an earlier line, and
-    their sorted numbers (from 0). Null texts have no lines."""
+    their sorted numbers (from 0). ``repeated_sentences`` has the numbers of the
+    sentences that repeat in its other lines. Null texts have no lines."""
     repeats = repeated_lines(docs, edits, min_length, id_col, text_col)
     n_lines = F.greatest(F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)), F.lit(0)).cast("long")
     counts = docs.select(id_col, n_lines.alias("n_lines"), row_key(id_col, text_col).alias("_row"))
     return (_with_repeats(counts, repeats, id_col)
             .select(id_col, "n_lines",
                     F.greatest(F.coalesce(F.size("_repeats"), F.lit(0)), F.lit(0)).cast("long").alias("n_repeated"),
-                    F.coalesce("_repeats", F.array().cast("array<int>")).alias("repeated_lines")))
+                    F.coalesce("_repeats", F.array().cast("array<int>")).alias("repeated_lines"),
+                    F.coalesce("_parts", F.array().cast("array<struct<line_no:int,sentences:array<int>>>"))
+                    .alias("repeated_sentences")))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """Cut repeated lines out of the texts, keeping each one's first occurrence.
+    """Cut repeated lines and sentences out of the texts, keeping each one's first occurrence.
     All documents and columns stay."""
     repeats = repeated_lines(docs, edits, min_length, id_col, text_col)
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_repeats", i)), "\n")
+
+    def rest(line: Column, i: Column) -> Column:
+        cut = F.flatten(F.transform(F.filter("_parts", lambda p: p["line_no"] == i), lambda p: p["sentences"]))
+        return let(cut, lambda cut: F.when(F.size(cut) == 0, line).otherwise(F.rtrim(F.array_join(
+            F.filter(_sentences(line, min_length), lambda x, j: ~F.array_contains(cut, j)), ""))))
+
+    kept = F.array_join(F.transform(F.split(text_col, "\n"), lambda line, i: F.when(
+        ~F.array_contains("_repeats", i), rest(line, i))), "\n")  # nulls are left out
     cut = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(kept)
     keyed = docs.withColumn("_row", row_key(id_col, text_col))
     return _with_repeats(keyed, repeats, id_col).withColumn(text_col, cut).select(docs.columns)

@@ -45,7 +45,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, which of its lines repeat an earlier one within two edits."""
+    """Per document, which of its lines and sentences repeat an earlier one within two edits."""
     return line_dedup.line_report(_table(spark, root, "documents"))
 
 
@@ -96,7 +96,7 @@ def scored_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
-    """The license notice that each document carries."""
+    """Every license that each document holds or names."""
     return licenses.scan_licenses(_table(spark, root, "documents"))
 
 

@@ -49,6 +49,18 @@ def test_rows_without_or_with_shared_ids_lose_only_their_own_lines(spark):
         assert sorted(r.n_repeated for r in line_report(docs).collect()) == [0, 0, 1]
 
 
+def test_a_changed_word_spares_one_sentence_of_a_long_line(spark):
+    said = ["The river rose over the old bridge. ", "Nobody in the village had seen it so high! ", "Yes. ",
+            "By noon the mill stood in the water. ", "They carried the flour up the hill."]
+    other = said[:1] + ["Nobody in the whole village had seen it so high! "] + said[2:]
+    docs = spark.createDataFrame([(1, "".join(said)), (2, "New words come first in this one. " + "".join(other)),
+                                  (3, "Yes. It is a line of its own.\nplain")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {
+        1: "".join(said), 2: "New words come first in this one. " + other[1].strip(), 3: docs.collect()[2].text}
+    report = {r.doc_id: r for r in line_report(docs).collect()}
+    assert report[2].n_repeated == 0 and report[2].repeated_sentences[0].sentences == [1, 3, 4]
+
+
 def passages(text, items, window=10):
     """Hit positions and items by comparing every window with every item's."""
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))
