@@ -4,15 +4,10 @@ ranking curves and probability losses.
 Exact curves at scale
 ---------------------
 ROC AUC, average precision and the precision-recall curve all need, for each
-distinct score s, the positives and negatives scoring at least s. A running
-sum over one window ordered by score would put all of a model's scores in one
-task. Instead rows are first counted per (model, score) (a partial
-aggregate), scores are cut into buckets at approximate quantiles, the running
-sums are taken within each bucket, and each bucket adds the totals of the
-buckets above it, read from a table with one row per (model, bucket). The
-result is exact; the quantiles only balance the buckets. The count table,
-read by several branches, is materialised once in the shared checkpoint
-folder.
+distinct score s, the positives and negatives scoring at least s. Rows are
+first counted per (group, score), the counts are cut into ranges of scores, and
+totals run over the ranges (``operators/ranges.py``), so no task has to hold all
+scores of a model.
 """
 
 from __future__ import annotations
@@ -22,10 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.session import materialize
+from matchform.operators.ranges import in_ranges, running_totals
 
 EPS = 2.220446049250313e-16
-BUCKETS = 64
 TIES = ["name", "kickoff_time", "element"]
 
 
@@ -52,36 +46,20 @@ def score_counts(df: DataFrame, group: Sequence[str], score: str, label: Column)
             .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
 
 
-def cumulative_counts(counts: DataFrame, group: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-    """Adds ``tp`` and ``fp``: positives and negatives with score >= each
-    distinct score, without a per-group single-partition window."""
+def cumulative_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and distinct score, highest first, ``tp`` and ``fp``: positives and
+    negatives with at least that score; ``P`` and ``N``: those of the whole group."""
     group = list(group)
-    qs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = counts.groupBy(*group).agg(F.percentile_approx("score", qs, 10000).alias("__bounds"))
-    keyed = counts.join(bounds, group, "left").withColumn(
-        "__bucket", F.size(F.filter("__bounds", lambda q: q > F.col("score")))).drop("__bounds")
-    totals = keyed.groupBy(*group, "__bucket").agg(F.sum("pos").alias("__bp"), F.sum("neg").alias("__bn"))
-    above = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "__bucket",
-                            F.coalesce(F.sum("__bp").over(above), F.lit(0)).alias("__op"),
-                            F.coalesce(F.sum("__bn").over(above), F.lit(0)).alias("__on"))
-    within = (Window.partitionBy(*group, "__bucket").orderBy(F.col("score").desc())
-              .rowsBetween(Window.unboundedPreceding, 0))
-    return (keyed.join(offsets, group + ["__bucket"], "left")
-            .withColumn("tp", F.sum("pos").over(within) + F.col("__op"))
-            .withColumn("fp", F.sum("neg").over(within) + F.col("__on"))
-            .drop("__bucket", "__op", "__on"))
-
-
-def class_totals(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    order = [F.col("score").desc()]
+    ranges = in_ranges(counts, [*map(F.col, group), *order])
+    totals = ranges.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return running_totals(ranges, order, {"tp": "pos", "fp": "neg"}, within=group).join(totals, group)
 
 
 @_grouped
 def pr_curve(df: DataFrame, group: Sequence[str], score: str, label: Column) -> DataFrame:
     """Precision and recall at every distinct score threshold."""
-    counts = materialize(score_counts(df, group, score, label))
-    cum = cumulative_counts(counts, group).join(class_totals(counts, group), list(group))
+    cum = cumulative_counts(score_counts(df, group, score, label), group)
     return cum.select(*group, F.col("score").alias("threshold"), F.col("tp").cast("bigint").alias("tp"),
                       F.col("fp").cast("bigint").alias("fp"),
                       (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
@@ -93,8 +71,7 @@ def ranking_metrics(df: DataFrame, group: Sequence[str], score: str, label: Colu
     """n, positives, ROC AUC (ties count a half) and average precision
     (step-wise, not trapezoid) per group."""
     group = list(group)
-    counts = materialize(score_counts(df, group, score, label))
-    cum = cumulative_counts(counts, group).join(class_totals(counts, group), group)
+    cum = cumulative_counts(score_counts(df, group, score, label), group)
     auc_term = F.col("pos") * (F.col("N") - F.col("fp") + F.col("neg") / F.lit(2.0))
     ap_term = F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))
     agg = cum.groupBy(*group).agg(
