@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import (bpe, class_lm, decontaminate, licenses, line_dedup, near_dedup, neighbours, toxicity,
-                           url_filter, warc)
+from matchform.llm import (bpe, class_lm, decontaminate, exact_dedup, licenses, line_dedup, near_dedup, neighbours,
+                           resampling, toxicity, url_filter, warc)
 
 RULES = """
     SELECT * FROM VALUES
@@ -105,3 +105,13 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     held = _fold(5) == 0
     found = toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels").where(~held))
     return found.select("doc_id", held.alias("held_out"), "score", "predicted")
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much they read like the benchmark."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents repeat another one but for white space."""
+    return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
