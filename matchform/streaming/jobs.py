@@ -28,6 +28,7 @@ from matchform.plans import log as LOG
 from matchform.plans.ingest import write_partitions
 from matchform.session import fresh_path
 from matchform.sources import landed as L
+from matchform.sources.tables import table_path
 
 
 def landed_stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -122,10 +123,8 @@ def prediction_stream_upsert(spark: SparkSession, root: str, log_path: str | Non
                              checkpoint: str | None = None) -> DataFrame:
     """Apply scored runs arriving as a stream to the prediction log (which
     starts from the stored predictions); later runs win."""
-    from matchform.sources.tables import Tables
-    lg = LOG.PredictionLog(spark, log_path or fresh_path(spark, "prediction_log")).create()
-    if log_path is None:
-        lg.import_rows(Tables(spark, root).prediction_log)
+    lg = LOG.PredictionLog(spark, log_path or fresh_path(spark, "prediction_log"))
+    lg.create(None if log_path else table_path(root, "prediction_log"))
     checkpoint = checkpoint or f"{lg.path}_checkpoint"
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -137,19 +136,19 @@ def prediction_stream_upsert(spark: SparkSession, root: str, log_path: str | Non
 
 def upsert_runs(lg: LOG.PredictionLog, runs: DataFrame) -> None:
     """Upsert several scored runs as if applied one by one in run order: each
-    key takes its first fixture row from the latest run holding it, unless the
-    log already holds a later run for that key."""
+    key takes its first fixture row from the latest run holding it, unless a later
+    run that came before through the stream has set it."""
     cols = [c for c in runs.columns if c not in LOG.KEY]
-    order = F.struct((-F.unix_micros("run_timestamp")).alias("newest"), (~F.col("was_home")).alias("away"),
-                     "opponent_team_name", "kickoff_time")
+    run = F.unix_micros("run_timestamp")
+    order = F.struct((-run).alias("newest"), (~F.col("was_home")).alias("away"), "opponent_team_name", "kickoff_time")
     per_run = (runs.groupBy(*LOG.KEY).agg(F.min_by(F.struct(*cols), order).alias("__r"))
                .select(*LOG.KEY, "__r.*").drop("kickoff_time"))
-    stored = (lg.df().join(per_run.select(*LOG.KEY), LOG.KEY, "left_semi")
-              .groupBy(*LOG.KEY).agg(F.max("run_timestamp").alias("__stored")))
-    fresh = (per_run.join(stored, LOG.KEY, "left")
-             .where(F.col("__stored").isNull() | (F.col("run_timestamp") >= F.col("__stored")))
-             .drop("__stored"))
-    lg.upsert_rows(fresh)
+    applied = [int(r) for r in lg.table.runs() if r.isdigit()]
+    later = (lg.df().where(run.isin(applied)).select(*LOG.KEY, F.col("run_timestamp").alias("__later"))
+             .groupBy(*LOG.KEY).agg(F.max("__later").alias("__later")))
+    fresh = (per_run.join(later, LOG.KEY, "left")
+             .where(F.col("__later").isNull() | (F.col("run_timestamp") >= F.col("__later"))).drop("__later"))
+    lg.upsert_rows(fresh, runs=[str(r[0]) for r in runs.select(run).distinct().collect()])
 
 
 # ------------------------------------------------------------------ storage helpers
