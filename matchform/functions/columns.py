@@ -6,7 +6,7 @@ on the executors; nothing here evaluates Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -198,3 +198,9 @@ def sqlite_contains(c: str | Column, term: str) -> Column:
     folded = "".join(ch.lower() if "A" <= ch <= "Z" else ch for ch in term)
     pattern = "%" + folded.replace("\\", "\\\\") + "%"
     return ascii_lower(c).like(pattern)
+
+
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed a single time, however often ``body``
+    uses it, also inside functions over arrays."""
+    return F.get(F.transform(F.array(value), lambda v: body(v)), F.lit(0))

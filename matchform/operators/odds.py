@@ -18,6 +18,7 @@ from matchform.functions import columns as C
 from matchform.operators.windows import latest_per_group
 
 PRICES = ["avg_home", "avg_draw", "avg_away", "avg_over_25", "avg_under_25"]
+PRICE_NAMES = ["avgh", "avgd", "avga", "avg_over_25", "avg_under_25"]
 
 
 def typed_match_odds(match_odds: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def typed_match_odds(match_odds: DataFrame) -> DataFrame:
         F.col("match_time").alias("kickoff_hhmm"),
         "home_team", "away_team",
         *[F.when(F.col(p) > 0, F.col(p)).alias(n) for p, n in zip(
-            PRICES, ["avgh", "avgd", "avga", "avg_over_25", "avg_under_25"])],
+            PRICES, PRICE_NAMES)],
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from matchform.functions import columns as C
 from matchform.operators import features as feat
 from matchform.operators import odds as O
-from matchform.session import fresh_path, spread_for_write
+from matchform.session import fresh_path, spread_for_write, stage_table
+from matchform.sources import csv_files as CSV
 from matchform.sources.tables import Tables
 
 
@@ -23,6 +24,35 @@ def ingest_historical_odds(spark: SparkSession, root: str, out_path: str | None
     return spark.read.parquet(out_path).select(*typed.columns)
 
 
+def load_season_files(clubs_path: str, odds_path: str, aliases: DataFrame, out_path: str | None = None) -> DataFrame:
+    """Typed odds of all seasons with the clubs' ids, from CSV files.
+
+    Club files lie in ``league=../season=..`` folders, odds files in
+    ``league=../division=..``; their columns may be in any order. Club names are
+    replaced once by the historical aliases; of several clubs with a name the
+    smallest id counts. The table is written partitioned by league and season, and
+    lines that don't fit their file's header go to ``_damaged_lines`` beside it."""
+    spark = aliases.sparkSession
+    clubs = (CSV.club_columns(CSV.scan_csv(spark, clubs_path, base=clubs_path)).where(f"{CSV.DAMAGED} is null")
+             .groupBy("league", "season", "name").agg(F.min("id").alias("id")))
+    lines = stage_table(CSV.odds_columns(CSV.scan_csv(spark, odds_path, base=odds_path)), "odds_lines")
+    rows = lines.where(f"{CSV.DAMAGED} is null").select(
+        "league", C.season_from_division("division").alias("season"), C.day_first_date("match_day").alias("match_date"),
+        "home_team", "away_team", *[C.nan_to_null(p).alias(n) for p, n in zip(O.PRICES, O.PRICE_NAMES)])
+    named = O.apply_aliases(rows.withColumns({"home": F.col("home_team"), "away": F.col("away_team")}),
+                            aliases, "historical", ["home", "away"])
+    for side in ("home", "away"):
+        ids = clubs.select("league", "season", F.col("name").alias(side), F.col("id").alias(f"{side}_id"))
+        named = named.join(ids, ["league", "season", side], "left")
+    found = named.select("league", "season", "match_date", "home_team", "away_team", "home_id", "away_id", *O.PRICE_NAMES)
+
+    out_path = out_path or fresh_path(spark, "season_odds")
+    spread_for_write(found, ["league", "season"]).write.mode("overwrite").partitionBy("league", "season").parquet(out_path)
+    (lines.where(f"{CSV.DAMAGED} is not null").select(CSV.FILE, CSV.DAMAGED)
+     .write.mode("overwrite").parquet(f"{out_path}/_damaged_lines"))
+    return spark.read.schema(found.schema).parquet(out_path).select(*found.columns)
+
+
 def implied_total_goals(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct historical match row: the margin-free over-2.5 probability
     and the Poisson total-goals rate that implies it."""

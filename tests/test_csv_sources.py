@@ -37,5 +37,17 @@ def test_odds_and_teams(spark):
     teams = csv_files.scan_teams(spark, base, ["2021-22"]).orderBy("id").collect()
     assert [(t["id"], t["name"]) for t in teams] == [(1, "Alpha"), (2, "Beta")]
     out = tempfile.mkdtemp(prefix="csv-out-") + "/h"
-    csv_files.write_history_csv(spark.createDataFrame([(1, "a")], "x int, y string"), out)
+    csv_files.write_csv(spark.createDataFrame([(1, "a")], "x int, y string"), out)
     assert spark.read.option("header", True).csv(out).count() == 1
+
+
+def test_damaged_lines_are_set_aside(spark):
+    base = tempfile.mkdtemp(prefix="csv-")
+    # Made-up files; the second has its columns turned round.
+    _write(f"{base}/side=a/1.csv", 'id,name\n1,"one, ""1"""\n2\n3,three,more\n')
+    _write(f"{base}/side=b/2.csv", 'name,id\r\n"two\nlines",4\r\n')
+    rows = csv_files.scan_csv(spark, base, base=base).cache()
+    good = rows.where("damaged_line is null").select("side", "id", "name").collect()
+    assert sorted(map(tuple, good)) == [("a", "1", 'one, "1"'), ("b", "4", "two\nlines")]
+    bad = rows.where("damaged_line is not null").select("file", "damaged_line").collect()
+    assert sorted(r.damaged_line for r in bad) == ["2", "3,three,more"] and {r.file[-5:] for r in bad} == {"1.csv"}
