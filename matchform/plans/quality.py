@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.functions import columns as C
+from matchform.operators import features as feat
+from matchform.operators import odds as O
 from matchform.sources.tables import Tables
 
 THRESHOLDS = (5, 6, 8)
@@ -99,15 +101,13 @@ def history_lookup(spark: SparkSession, root: str, pattern: str = "vell$", n: in
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation between the form-based and the market-implied
-    clean-sheet probability over panel rows that have both, overall and per
-    season."""
-    from matchform.plans.models import feature_matrix
-    m = feature_matrix(Tables(spark, root)).where(
-        F.col("estimated_cs_prob").isNotNull() & F.col("market_cs_prob").isNotNull())
-    per = m.groupBy("season").agg(F.count(F.lit(1)).alias("n"),
-                                  F.corr("estimated_cs_prob", "market_cs_prob").alias("correlation"))
-    overall = m.agg(F.count(F.lit(1)).alias("n"),
-                    F.corr("estimated_cs_prob", "market_cs_prob").alias("correlation")) \
-        .select(F.lit("all").alias("season"), "n", "correlation")
-    return overall.unionByName(per)
-
+    clean-sheet probability over player-match rows that have both, per season and
+    over all of them."""
+    t = Tables(spark, root)
+    form = feat.player_features(feat.clean_panel(t.player_rounds, chunked=True, columns=feat.FEATURE_INPUTS))
+    both = O.market_features_for_panel(feat.with_opponent_name(form, t.clubs),
+                                       O.historical_team_odds(t.match_odds, t.team_aliases)).dropna(
+        subset=["estimated_cs_prob", "market_cs_prob"])
+    return both.rollup("season").agg(
+        F.count("*").alias("n"), F.corr("estimated_cs_prob", "market_cs_prob").alias("correlation")).select(
+        F.coalesce("season", F.lit("all")).alias("season"), "n", "correlation")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchform import schemas as S
 from matchform.functions import columns as C
@@ -90,10 +91,18 @@ def fixture_sides(fixtures: DataFrame, gw: DataFrame, teams: DataFrame) -> DataF
 
 def parse_feeds(feeds: DataFrame) -> DataFrame:
     """Distinct fetches with ``history`` parsed; ``usable`` marks a successful
-    fetch whose body is JSON holding a history array."""
+    fetch whose body is JSON holding a history array.
+
+    The parser stops at the end of a document and would overlook what follows it.
+    So the body is read as the first of two entries, of which the second repeats its
+    length: text after the document breaks the list or moves that entry."""
     docs = feeds.distinct()
-    parsed = docs.select("element", "league", "fetched_at", "status",
-                         F.from_json("body", S.PLAYER_FEED_BODY).alias("doc"))
+    size = F.length("body")
+    pair = F.concat(F.lit("["), F.col("body"), F.lit(',{"length":'), size, F.lit("}]"))
+    entry = T.ArrayType(T.StructType([*S.PLAYER_FEED_BODY, T.StructField("length", T.IntegerType())]))
+    read = docs.withColumn("read", F.from_json(pair, entry))
+    whole = (F.size("read") == 2) & (F.get("read", F.lit(1))["length"] == size)
+    parsed = read.select("element", "league", "fetched_at", "status", F.when(whole, F.get("read", F.lit(0))).alias("doc"))
     return parsed.select(
         "element", "league", "fetched_at", "status", F.col("doc.history").alias("history"),
         ((F.col("status") == 200) & F.col("doc.history").isNotNull()).alias("usable"))

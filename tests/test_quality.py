@@ -47,3 +47,17 @@ def test_approximations_within_bounds(spark, scale):
             target = math.ceil(qq * n)
             lo, hi = max(1, math.floor(target - 0.01 * n)), min(n, math.ceil(target + 0.01 * n))
             assert r[col] in pts[lo - 1:hi], (season, pos, col)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_correlation_counts_every_match_row_once(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    both = duck(reference_sql("plans/player_features.sql"), root).merge(
+        duck(reference_sql("plans/market_panel.sql"), root), on=["element", "kickoff_time"], suffixes=("", "_2")
+    ).dropna(subset=["estimated_cs_prob", "market_cs_prob"])
+    expected = {season: (len(g), g.estimated_cs_prob.corr(g.market_cs_prob)) for season, g in both.groupby("season")}
+    expected["all"] = (len(both), both.estimated_cs_prob.corr(both.market_cs_prob))
+    found = {r.season: (r.n, r.correlation) for r in Q.feature_correlation(spark, root).collect()}
+    assert found.keys() == expected.keys()
+    for season, (n, correlation) in expected.items():
+        assert found[season] == (n, pytest.approx(correlation, nan_ok=True))

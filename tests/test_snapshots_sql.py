@@ -1,9 +1,12 @@
+import datetime
 import os
 
 import pytest
 
 from matchform import reference_sql
 from matchform.plans import odds, roster, upcoming
+from matchform.schemas import PLAYER_FEEDS
+from matchform.sources import landed
 from matchform.streaming import jobs
 from tests.conftest import assert_same, duck
 
@@ -84,3 +87,13 @@ def test_failed_fetch_report_lists_players_without_a_usable_fetch(spark, odd):
     assert report.join(usable, ["league", "element"]).count() == 0
     everyone = feeds.select("league", "element").distinct().count()
     assert report.count() + usable.count() == everyone
+
+
+def test_only_a_whole_json_body_is_usable(spark):
+    good = '{"history": [{"fixture": 1, "kickoff_time": "x"}], "fixtures": []}'
+    bodies = {good: True, f" {good} \n": True, '{"history": []}': True, f"{good} trailing": False, f"{good} {good}": False,
+              f"{good}, {good}": False, f"{good}] trailing": False, f"{good[:-1]}": False, f"[{good}]": False,
+              "null": False, "": False, '{"history": null}': False, '{"detail": "Not found"}': False}
+    rows = [(i, "L", datetime.datetime(2025, 9, 1), 200, body) for i, body in enumerate(bodies)]
+    found = landed.parse_feeds(spark.createDataFrame(rows, PLAYER_FEEDS)).collect()
+    assert {r.element: bool(r.usable) for r in found} == dict(enumerate(bodies.values()))
