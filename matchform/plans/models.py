@@ -12,6 +12,7 @@ submitted from a small thread pool so their jobs share the cluster.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
@@ -85,6 +86,8 @@ CLASSIFIER_GRID = [Setting(200, 0.05, 15, 30), Setting(300, 0.05, 20, 40), Setti
                    Setting(500, 0.02, 15, 50), Setting(200, 0.05, 10, 20), Setting(400, 0.03, 20, 30)]
 # Comparison regressors: library defaults and the tuned settings.
 DEFAULT_REGRESSOR = Setting(100, 0.1, 31, 20)
+# Hauls of 8 and more points are rare, so that leaves need more rows.
+HAUL, HAUL_CLASSIFIER = 8, Setting(500, 0.03, 10, 60)
 
 
 # ------------------------------------------------------------------ matrix
@@ -192,14 +195,31 @@ def fit_threshold_classifiers(matrix: DataFrame, features: list[str], setting: S
     return dict(fit_all(jobs))
 
 
-def train_classifiers(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def constant_loss(n_positive: int, n: int) -> float | None:
+    """Log loss of always predicting the share of positive rows; null if all are alike."""
+    rate = n_positive / n if n else 0
+    return -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate)) if 0 < rate < 1 else None
+
+
+def top_precision(scored: DataFrame, hit: Column, sizes: Sequence[int]) -> DataFrame:
+    """For each n in ``sizes`` the mean, over leagues and rounds, of the share of hits
+    among the n most probable rows (``precision_at_<n>``; always divided by n)."""
+    by_prob = Window.partitionBy("league", "round").orderBy(F.col("prob").desc(), *M.tie_break())
+    ranked = scored.select("league", "round", F.row_number().over(by_prob).alias("place"), hit.alias("hit"))
+    names = {f"precision_at_{n}": F.count_if((F.col("place") <= n) & F.col("hit")) / F.lit(float(n)) for n in sizes}
+    per_round = ranked.groupBy("league", "round").agg(*[share.alias(name) for name, share in names.items()])
+    return per_round.agg(*[F.avg(name).alias(name) for name in names])
+
+
+def train_classifiers(spark: SparkSession, root: str, model_dir: str | None = None,
+                      setting: Setting = CLASSIFIER) -> DataFrame:
     """Fit and save one boosted-tree classifier per points threshold on every
     past season of the eighteen-feature matrix, replacing the models saved
     before (by default in the tables' model folder)."""
     model_dir = _model_dir(spark, model_dir, root)
     matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
     train = matrix.where(F.col("season") != CURRENT_SEASON)
-    models = fit_threshold_classifiers(train, feat.MODEL_FEATURES)
+    models = fit_threshold_classifiers(train, feat.MODEL_FEATURES, setting)
     rows = []
     for t, model in sorted(models.items()):
         path = f"{model_dir}/threshold={t}"
@@ -208,15 +228,34 @@ def train_classifiers(spark: SparkSession, root: str, model_dir: str | None = No
         label = F.col(f"hit_{t}plus") == 1
         stats = M.log_loss(scored, [], "prob", label).first()
         n_pos = train.where(label).count()
-        n = stats["n"]
-        rate = n_pos / n if n else None
-        base = (-(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
-                if rate and 0 < rate < 1 else None)
-        rows.append((t, n, n_pos, stats["log_loss"], base, path))
+        rows.append((t, stats["n"], n_pos, stats["log_loss"], constant_loss(n_pos, stats["n"]), path))
     return spark.createDataFrame(rows, "threshold int, n_train bigint, n_positive bigint, "
                                        "train_log_loss double, base_log_loss double, model_path string")
 
 
+def train_haul_classifier(spark: SparkSession, root: str, model_dir: str | None = None,
+                          setting: Setting = HAUL_CLASSIFIER) -> DataFrame:
+    """Fit a classifier of hauls (8+ points) on the seasons before the last past one
+    and test it on that one. The saved model replaces the one before."""
+    matrix = cached_matrix(spark, root, feat.MODEL_FEATURES).withColumn(
+        f"hit_{HAUL}plus", (F.col("total_points") >= HAUL).cast("double"))
+    train, test = _split(matrix)
+    model = fit_threshold_classifiers(train, feat.MODEL_FEATURES, setting, [HAUL])[HAUL]
+    path = f"{_model_dir(spark, model_dir, root)}/threshold={HAUL}"
+    model.write().overwrite().save(path)
+
+    hit = F.col(f"hit_{HAUL}plus") == 1
+    fitted, tested = positive_prob(model.transform(train)), positive_prob(model.transform(test))
+    n_train, n_positive = train.count(), train.where(hit).count()
+    ranked = M.ranking_metrics(tested, [], "prob", hit).first()
+    top = top_precision(tested.where("minutes >= 60"), hit, (5, 10)).first()
+    row = (n_train, n_positive, test.count(), M.log_loss(fitted, [], "prob", hit).first()["log_loss"],
+           constant_loss(n_positive, n_train), ranked and ranked["average_precision"], *top, path)
+    return spark.createDataFrame([row], "n_train bigint, n_positive bigint, n_test bigint, train_log_loss double, "
+                                        "base_log_loss double, average_precision double, precision_at_5 double, "
+                                        "precision_at_10 double, model_path string")
+
+
 def _split(matrix: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (matrix.where(F.col("season").isin(*TRAIN_SEASONS)),
             matrix.where(F.col("season") == VALID_SEASON))
@@ -298,7 +337,8 @@ def tune_classifier(spark: SparkSession, root: str, grid=CLASSIFIER_GRID, parall
     return df.withColumn("rank", F.row_number().over(w))
 
 
-def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | None):
+def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | None,
+                            setting: Setting = CLASSIFIER):
     """The threshold classifiers saved under ``model_dir`` (by default the
     tables' model folder); any that are missing are fitted on the matrix and
     saved there first. The matrix is only built when something must be fitted."""
@@ -316,7 +356,7 @@ def load_or_fit_classifiers(spark: SparkSession, root: str, model_dir: str | Non
     if missing:
         matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
         train = matrix.where(F.col("season") != CURRENT_SEASON)
-        fitted = fit_threshold_classifiers(train, feat.MODEL_FEATURES, thresholds=missing)
+        fitted = fit_threshold_classifiers(train, feat.MODEL_FEATURES, setting, missing)
         for t, m in fitted.items():
             m.write().overwrite().save(f"{model_dir}/threshold={t}")
             models[t] = m
@@ -349,19 +389,21 @@ def importance_table(spark: SparkSession, models: dict[int, PipelineModel], mode
     return df.withColumn("rank", F.row_number().over(w))
 
 
-def feature_importance(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, model_dir: str | None = None,
+                       setting: Setting = CLASSIFIER) -> DataFrame:
     """Rank the features of each saved threshold classifier by how often its
     trees split on them, with normalised gain beside it."""
-    models, model_dir = load_or_fit_classifiers(spark, root, model_dir)
+    models, model_dir = load_or_fit_classifiers(spark, root, model_dir, setting)
     return importance_table(spark, models, model_dir)
 
 
-def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None,
+                    setting: Setting = CLASSIFIER) -> DataFrame:
     """Save each threshold classifier, reload it, and compare the in-memory
     and reloaded models' probabilities over every matrix row."""
     matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
     train = matrix.where(F.col("season") != CURRENT_SEASON)
-    models = fit_threshold_classifiers(train, feat.MODEL_FEATURES)
+    models = fit_threshold_classifiers(train, feat.MODEL_FEATURES, setting)
     model_dir = _model_dir(spark, model_dir)
     rows = []
     for t, model in sorted(models.items()):
@@ -380,14 +422,15 @@ def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None
     return spark.createDataFrame(rows, "threshold int, n_scored bigint, max_abs_diff double, n_outside bigint")
 
 
-def compare_models(spark: SparkSession, root: str) -> DataFrame:
+def compare_models(spark: SparkSession, root: str, default: Setting = DEFAULT_REGRESSOR,
+                   tuned: Setting = REGRESSOR) -> DataFrame:
     """Baseline form, default, tuned and with-odds regressors on the same
     held-out rows: error for all and 60+ minute players, top-ten hit rate."""
     matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
     train, test = _split(matrix)
-    specs = {"default": (DEFAULT_REGRESSOR, feat.NO_ODDS_FEATURES),
-             "tuned": (REGRESSOR, feat.NO_ODDS_FEATURES),
-             "with_odds": (REGRESSOR, feat.MODEL_FEATURES)}
+    specs = {"default": (default, feat.NO_ODDS_FEATURES),
+             "tuned": (tuned, feat.NO_ODDS_FEATURES),
+             "with_odds": (tuned, feat.MODEL_FEATURES)}
 
     def job(name, s, features):
         return lambda: (name, Pipeline(stages=assembler_stages(features) + [regressor(s)]).fit(train))
@@ -411,30 +454,19 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
         "model", F.col("n_all").alias("n"), F.col("mae_all").alias("mae"), "n_60", "mae_60", "hit_rate_10")
 
 
-def season_backtest(spark: SparkSession, root: str) -> DataFrame:
+def season_backtest(spark: SparkSession, root: str, setting: Setting = CLASSIFIER) -> DataFrame:
     """Threshold classifiers trained on earlier seasons, scored on the last
     past season: ranking quality, log loss and precision of the top ten."""
-    matrix = cached_matrix(spark, root, feat.MODEL_FEATURES)
-    train, test = _split(matrix)
-    models = fit_threshold_classifiers(train, feat.MODEL_FEATURES)
-    out = None
-    for t, model in sorted(models.items()):
-        scored = positive_prob(model.transform(test)).withColumn("threshold", F.lit(t))
-        label = F.col(f"hit_{t}plus") == 1
-        r = M.ranking_metrics(scored, ["threshold"], "prob", label)
-        ll = M.log_loss(scored, ["threshold"], "prob", label).drop("n")
-        top = (scored.withColumn("__hit", label).transform(
-            lambda d: d.withColumn("__r", F.row_number().over(
-                Window.partitionBy("league", "round")
-                .orderBy(F.col("prob").desc(), F.col("name"), F.col("kickoff_time"), F.col("element")))))
-            .groupBy("threshold", "league", "round")
-            .agg(F.count_if((F.col("__r") <= 10) & F.col("__hit")).alias("h"))
-            .groupBy("threshold").agg(F.avg(F.col("h") / F.lit(10.0)).alias("precision_at_10")))
-        one = (r.join(ll, "threshold").join(top, "threshold")
-               .select("threshold", F.col("n").alias("n_test"), "n_positive", "auc", "average_precision",
-                       "log_loss", "precision_at_10"))
-        out = one if out is None else out.unionByName(one)
-    return out
+    train, test = _split(cached_matrix(spark, root, feat.MODEL_FEATURES))
+    rows = []
+    for t, model in sorted(fit_threshold_classifiers(train, feat.MODEL_FEATURES, setting).items()):
+        scored, hit = positive_prob(model.transform(test)), F.col(f"hit_{t}plus") == 1
+        quality = M.ranking_metrics(scored, [], "prob", hit).first()
+        if quality is not None:
+            loss = M.log_loss(scored, [], "prob", hit).first()["log_loss"]
+            rows.append((t, *quality, loss, top_precision(scored, hit, [10]).first()[0]))
+    return spark.createDataFrame(rows, "threshold int, n_test bigint, n_positive bigint, auc double, "
+                                       "average_precision double, log_loss double, precision_at_10 double")
 
 
 def training_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from matchform.functions import columns as C
 from matchform.operators import lineup as LU
 from matchform.operators.windows import top_n_per_group
+from matchform.plans.ingest import whole_panel
+from matchform.plans.log import settle
+from matchform.session import materialize
 from matchform.sources.tables import Tables
 
 THRESHOLDS = {"5plus": "prob_5plus", "6plus": "prob_6plus"}
@@ -142,6 +145,23 @@ def team_of_week(spark: SparkSession, root: str, threshold: str = "6plus") -> Da
     return out.select(*GAMEWEEK, "slot", "formation", "name", "position", "team", "prob", "total_prob")
 
 
+def team_of_week_review(spark: SparkSession, root: str, threshold: str = "6plus") -> DataFrame:
+    """How each gameweek's team of the week did: the points and the hauls (6+) of the
+    players whose match is known, beside the number of hauls that was expected. Only
+    the picked predictions are looked up among the matches."""
+    t = Tables(spark, root)
+    best = LU.best_formation(LU.formation_lineups(lineup_candidates(t.prediction_log, threshold), GAMEWEEK), GAMEWEEK)
+    slots = materialize(best.select(*GAMEWEEK, F.col("formation.name").alias("formation"), "total_prob",
+                                    F.explode("taken").alias("p")).select("*", "p.id", "p.prob").drop("p"))
+    picked = t.prediction_log.join(slots.select("id"), "id", "left_semi")
+    known = F.col("actual_points").isNotNull()
+    return (slots.join(settle(picked, whole_panel(t)).select("id", "actual_points"), "id", "left")
+            .groupBy(*GAMEWEEK, "formation", "total_prob").agg(
+                F.count("actual_points").cast("int").alias("n_known"), F.sum("actual_points").cast("int").alias("points"),
+                F.count_if(F.col("actual_points") >= 6).cast("int").alias("n_hits"),
+                F.sum(F.when(known, F.col("prob")).otherwise(0.0)).alias("expected_known")))
+
+
 def value_picks(spark: SparkSession, root: str, threshold: str = "6plus", limit: int = 10) -> DataFrame:
     """Top priced picks of each league's latest gameweek ranked by the chosen
     probability per million of price (ties by name, then id)."""

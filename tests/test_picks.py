@@ -6,6 +6,7 @@ import pytest
 from matchform import reference_sql
 from matchform.operators import lineup as LU
 from matchform.plans import picks
+from matchform.plans.log import settle_predictions
 from tests.conftest import assert_same, duck
 
 SQL_CASES = [
@@ -146,3 +147,21 @@ def test_lineups_match_reference_sql(spark, scale, job, tail, key):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     sql = reference_sql("plans/greedy_lineups.sql") + "\n" + reference_sql(f"plans/{tail}.sql")
     assert_same(job(spark, root).toPandas(), duck(sql, root), key=key)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_review_counts_the_points_of_the_served_elevens(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    settled = settle_predictions(spark, root).toPandas()
+    slots = picks.team_of_week(spark, root).toPandas().merge(
+        settled[settled.price.notna()].rename(columns={"prob_6plus": "prob"}).sort_values("id").drop_duplicates(
+            ["league", "season", "gw", "name", "position", "team", "prob"]),
+        on=["league", "season", "gw", "name", "position", "team", "prob"])
+    expected = {}
+    for key, g in slots.groupby(["league", "season", "gw"]):
+        known = g[g.actual_points.notna()]
+        expected[key] = (g.formation.iloc[0], pytest.approx(g.total_prob.iloc[0]), len(known),
+                         int(known.actual_points.sum()) if len(known) else None, int((known.actual_points >= 6).sum()),
+                         pytest.approx(known.prob.sum()))
+    found = {tuple(r[:3]): tuple(r[3:]) for r in picks.team_of_week_review(spark, root).collect()}
+    assert found == expected and any(r[2] for r in found.values())
