@@ -56,8 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not re.fullmatch(r"local(\[[^\]]*\])?", master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        path = tempfile.mkdtemp(prefix="matchform-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="matchform-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import duckdb
 import pandas as pd
@@ -15,7 +14,6 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="matchform-tests-")
     session = (SparkSession.builder.master("local[8]")
                .appName("matchform-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -23,8 +21,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
