@@ -161,6 +161,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the documents that are not predicted to be toxic, columns unchanged."""
-    gone = score_toxicity(docs, labels, id_col=id_col, text_col=text_col).where("predicted = 1").select(id_col)
-    return docs.join(gone.distinct(), id_col, "left_anti").select(docs.columns)
+    """Keep the documents that are not predicted to be toxic, columns unchanged.
+
+    Each text is judged by itself: documents that share an id, or have none, don't
+    share a verdict unless their texts are equal too."""
+    key = F.md5(F.concat_ws("\n", F.coalesce(F.col(id_col).cast("string"), F.lit("null")), F.col(text_col)))
+    rows = docs.select(id_col, key.alias("document"), F.col(text_col).alias("text"))
+    known = rows.join(labels.select(id_col, "toxic"), id_col).select("document", "toxic")
+    gone = score_toxicity(rows, known, id_col="document", text_col="text").where("predicted = 1").select("document")
+    return docs.join(gone.distinct(), key == F.col("document"), "left_anti").select(docs.columns)
