@@ -12,6 +12,7 @@ word's probability cover the whole training text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -23,35 +24,56 @@ from pyspark.sql import functions as F
 from matchform.llm.dictionary import block_words, in_blocks, with_dictionary
 from matchform.session import stage_table
 
-END = "\n"  # no word holds white space
+END = b"\n"  # no word holds white space
+#: Distinct words that a task holds while it counts.
+HELD = 300_000
 CLASSES, FREQUENT, ENDINGS, ROUNDS = 64, 8_000, 1_000, 12
 
 
-def tokens_of(text: str | None) -> list[str]:
-    """Lower-cased (A-Z) words between ASCII white space, then the end mark."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    return [w.decode() for w in words] + [END]
+def tokens_of(text: str | None) -> list[bytes]:
+    """Lower-cased (A-Z) words between ASCII white space in UTF-8, then the end mark."""
+    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
 class Units:
     """The unit of clustering of every word: its own, or that of its ending."""
 
-    def __init__(self, frequent: list[str]):
+    def __init__(self, frequent: list[bytes]):
         self.of = {w: i for i, w in enumerate(frequent)}
         self.count = len(frequent) + ENDINGS
 
-    def __call__(self, word: str) -> int:
+    def __call__(self, word: bytes) -> int:
         unit = self.of.get(word)
-        return len(self.of) + crc32(word[-3:].encode()) % ENDINGS if unit is None else unit
+        if unit is None:
+            unit = len(self.of) + crc32(word.decode("utf-8", "replace")[-3:].encode()) % ENDINGS
+        return unit
+
+
+class KnownUnits(dict):
+    """Words' units, each worked out once."""
+
+    def __init__(self, units: Units):
+        super().__init__()
+        self.units = units
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = unit = self.units(word)
+        return unit
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` and ``n``, counted within each batch before the shuffle."""
+    """``word`` and ``n``, counted within each task before the shuffle."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
         for batch in batches:
-            codes, names = pd.factorize(np.array([w for t in batch["text"] for w in tokens_of(t)], dtype=object))
-            yield pd.DataFrame({"word": names, "n": np.bincount(codes, minlength=len(names))})
-    return texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            for text in batch["text"]:
+                seen.update(tokens_of(text))
+                if len(seen) > HELD:
+                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    seen = Counter()
+        if seen:
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+    return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_pairs(texts: DataFrame, units: Units) -> DataFrame:
@@ -60,20 +82,18 @@ def count_pairs(texts: DataFrame, units: Units) -> DataFrame:
     size = units.count
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, int] = {}
+        known = KnownUnits(units)
         for batch in batches:
-            pairs = []
-            for text in batch["text"]:
-                words = tokens_of(text)
-                for w in words:
-                    if w not in known:
-                        known[w] = units(w)
-                u = np.fromiter((known[w] for w in words), "i8", len(words))
-                pairs.append(np.roll(u, 1) * size + u)
-            if len(known) > 500_000:
-                known = {}
-            pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-            yield pd.DataFrame({"a": pair // size, "b": pair % size, "n": n})
+            for at in range(0, len(batch), 1_000):
+                pairs = []
+                for text in batch["text"].iloc[at:at + 1_000]:
+                    words = tokens_of(text)
+                    u = np.fromiter(map(known.__getitem__, words), "i8", len(words))
+                    pairs.append(np.roll(u, 1) * size + u)
+                if len(known) > HELD:
+                    known.clear()
+                pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+                yield pd.DataFrame({"a": pair // size, "b": pair % size, "n": n})
     return texts.select("text").mapInPandas(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
@@ -158,7 +178,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             yield batch.assign(**{"class": [int(of[units(w)]) for w in batch["word"]]})
 
     sums = np.zeros((2, CLASSES))
-    for r in counts.mapInPandas(weigh, "word string, n long, class int").groupBy("class").agg(
+    for r in counts.mapInPandas(weigh, "word binary, n long, class int").groupBy("class").agg(
             F.sum("n").alias("n"), F.count("*").alias("types")).collect():
         sums[:, r["class"]] = r["n"], r["types"]
     share = (joint.sum(0) + 1) / (joint.sum() + CLASSES)
@@ -173,13 +193,14 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         base = np.log10((n + 1) / (total + types + 1))
         out = []
         for i, text in zip(rows["id"], rows["text"]):
-            w = np.array([at[t] for t in tokens_of(text)])
+            words = tokens_of(text)
+            w = np.fromiter(map(at.__getitem__, words), "i8", len(words))
             c = own[w]
             out.append((i, len(w), int((n[w] > 0).sum()), total, base[w].sum(),
                         emit[w].sum() + follow[np.roll(c, 1), c].sum()))
         return pd.DataFrame(out, columns=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     blocks = in_blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-    entries = block_words(blocks, tokens_of).join(counts, "word", "left").fillna(0, ["n"])
+    entries = block_words(blocks, tokens_of, "binary").join(counts, "word", "left").fillna(0, ["n"])
     return with_dictionary(blocks, entries, score, f"id {kind}, n_tokens long, n_known long, train_tokens long, "
                            "base_score double, score double").withColumnRenamed("id", id_col)

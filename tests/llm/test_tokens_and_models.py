@@ -33,6 +33,10 @@ def test_classes_predict_held_out_texts_better_than_word_counts(spark):
     found = score_texts(held, train).toPandas().set_index("doc_id")
     assert (found.score[:50] > found.base_score[:50] + 5).all()
     assert found.n_tokens[98] == 1 and found.n_known[99] == 1 and (found.train_tokens == 300 * 41).all()
+    long = spark.createDataFrame([(1, "left1 right2 " * 300_000), (1, " ".join(f"w{i}" for i in range(400_000)))],
+                                 "doc_id long, text string")
+    assert sorted((r.n_tokens, r.n_known) for r in score_texts(long, train.union(long)).collect()) == [
+        (400_001, 400_001), (600_001, 600_001)]
     assert score_texts(held, train.limit(0)).where("score is null or score > 0").count() == 0
 
 
@@ -50,6 +54,10 @@ def test_toxic_texts_are_found_by_words_they_share(spark):
     right = sum(found[i] == toxic for i, _, toxic in rows if i % 5 == 0)
     assert right >= 0.97 * 180 and found[1000] == found[1001] == 0
     assert drop_toxic(docs, labels.limit(0)).count() == docs.count()
+    insult = " ".join(bad)
+    mixed = docs.union(spark.createDataFrame([(1, insult), (None, insult), (None, "word1x word2x")], docs.schema))
+    kept = drop_toxic(mixed, labels).collect()
+    assert sum(r.doc_id == 1 for r in kept) == 1 and [r.text for r in kept if r.doc_id is None] == ["word1x word2x"]
 
 
 def test_notices_are_aligned_across_small_changes(spark):
