@@ -23,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of lines and sentences that repeat across documents the first stays.
     Documents of which nothing is left go; those that came without text stay."""
-    cut = line_dedup.drop_repeated_lines(docs.withColumn("had_text", F.trim("text") != ""))
-    return cut.where("not coalesce(had_text and trim(text) = '', false)").drop("had_text")
+    had_text = "_" + max(docs.columns, key=len)  # no column's name
+    cut = line_dedup.drop_repeated_lines(docs.withColumn(had_text, F.trim("text") != ""))
+    emptied = F.col(had_text) & (F.trim("text") == "")
+    return cut.where(~F.coalesce(emptied, F.lit(False))).drop(had_text)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
