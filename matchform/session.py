@@ -75,10 +75,12 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 def stage_table(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate that several steps reuse to the shared folder and
-    read it back: it is computed once and survives lost executors."""
+    read it back: it is computed once and survives lost executors. The shuffle
+    files behind it are freed as soon as it is written."""
     spark = df.sparkSession
     path = fresh_path(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
