@@ -12,6 +12,8 @@ changed line is found too.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +55,18 @@ def _segment(length: Column, i: int, k: int) -> tuple[Column, Column]:
     return cut(i), cut(i + 1) - cut(i)
 
 
-def _meeting_keys(line: Column, k: int) -> tuple[list[Column], list[Column]]:
-    """Hashes of the line's segments, and of its other substrings that can equal
-    a segment of a line of the same or a smaller length within ``k`` edits."""
+def _meeting_keys(line: Column, i: int, k: int) -> list[Column]:
+    """Hashes of the line's segment ``i``, then of its other substrings that can
+    equal that segment of a line of the same or a smaller length within ``k`` edits."""
     n = F.length(line)
-    index, probe = [], []
-    for i in range(k + 1):
-        start, size = _segment(n, i, k)
-        index.append(F.xxhash64(n, F.lit(i), F.substring(line, start + 1, size)))
-        for less in range(k + 1):
-            start, size = _segment(n - less, i, k)
-            for shift in range(max(-i, less - (k - i)), min(i, less + (k - i)) + 1):
-                if less or shift:
-                    probe.append(F.xxhash64(n - less, F.lit(i), F.substring(line, start + shift + 1, size)))
-    return index, probe
+    start, size = _segment(n, i, k)
+    keys = [F.xxhash64(n, F.lit(i), F.substring(line, start + 1, size))]
+    for less in range(k + 1):
+        start, size = _segment(n - less, i, k)
+        for shift in range(max(-i, less - (k - i)), min(i, less + (k - i)) + 1):
+            if less or shift:
+                keys.append(F.xxhash64(n - less, F.lit(i), F.substring(line, start + shift + 1, size)))
+    return keys
 
 
 def _letters(line: Column) -> Column:
@@ -152,28 +152,29 @@ def within(long: Column, short: Column, k: int, ends: int = 16) -> Column:
 def _shared_segments(lines: DataFrame, edits: int) -> DataFrame:
     """``seg``, ``line_id`` and ``indexed`` (a segment of the line, else another
     substring that may match one) of the hashes that different lines share.
-    Every distinct line sends its hashes once."""
-    index, probe = _meeting_keys(F.col("line"), edits)
-    names = [f"k{i}" for i in range(len(index + probe))]
-    hashed = lines.select("line_id", *[key.alias(n) for n, key in zip(names, index + probe)]).dropDuplicates(["line_id"])
-    keyed = (hashed.select("line_id", F.posexplode(F.array(*names)).alias("at", "seg"))
-             .select("seg", "line_id", (F.col("at") < len(index)).alias("indexed"))
-             .where("seg is not null").repartition("seg"))
-    shared = (keyed.groupBy("seg").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-                                       F.max("indexed").alias("indexed"))
-              .where("low < high and indexed").select("seg"))
-    return keyed.join(shared.hint("shuffle_hash"), "seg", "left_semi")
+
+    Lines meet segment by segment, so that the hashes of one are freed before the
+    next one's are sent. ``lines`` are distinct."""
+    met = []
+    for i in range(edits + 1):
+        keyed = (lines.select("line_id", F.posexplode(F.array(*_meeting_keys(F.col("line"), i, edits))).alias("at", "seg"))
+                 .select("seg", "line_id", (F.col("at") == 0).alias("indexed")).repartition("seg"))
+        shared = (keyed.groupBy("seg").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+                                           F.max("indexed").alias("indexed"))
+                  .where("low < high and indexed").select("seg"))
+        met.append(stage_table(keyed.join(shared.hint("shuffle_hash"), "seg", "left_semi"), "line-segments"))
+    return reduce(DataFrame.union, met)
 
 
 def _texts_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """The distinct lines with these ids. A table of bits, of the same size for
+    """Those of the distinct ``lines`` with these ids. A table of bits, of the same size for
     any number of ids, keeps most other lines from being shuffled."""
     bit = F.shiftright("line_id", 18).bitwiseAND(63).cast("int")
     slot = F.pmod("line_id", F.lit(1 << 18)).alias("slot")
     bits = ids.groupBy(slot).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
     likely = (lines.select("line_id", "line", slot).join(F.broadcast(bits), "slot")
               .where(F.getbit("bits", bit) == 1).select("line_id", "line"))
-    return likely.dropDuplicates(["line_id"]).join(ids, "line_id", "left_semi")
+    return likely.join(ids, "line_id", "left_semi")
 
 
 def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -184,8 +185,9 @@ def similar_lines(lines: DataFrame, edits: int = 2, min_length: int = 20) -> Dat
     Of lines that meet, most differ by whole words; their letters tell them
     apart before they become pairs.
     """
-    lines = lines.where(F.length("line") >= min_length)
-    met = stage_table(_shared_segments(lines, edits), "line-segments")
+    lines = stage_table(lines.where(F.length("line") >= min_length).select("line_id", "line")
+                        .dropDuplicates(["line_id"]), "distinct-lines")
+    met = _shared_segments(lines, edits)
     texts = stage_table(
         _texts_of(lines, met.select("line_id").distinct())
         .withColumn("size", F.length("line")).withColumn("letters", _letters(F.col("line"))),
