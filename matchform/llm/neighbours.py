@@ -97,7 +97,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     Equal scores rank by the smaller id. Vectors that are null, zero or hold
     null or non-finite components take no part, and a query meets vectors of
-    its own length only. Rows that share an id are all searched.
+    its own length only. Rows that share an id are all searched;
+    a query that is repeated is answered once.
     """
     def usable_rows(df: DataFrame) -> DataFrame:
         return df.where(F.col(id_col).isNotNull() & usable(F.col(vector_col))).select(
@@ -105,7 +106,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
             F.size(vector_col).alias("dim"))
 
     index = stage_table(usable_rows(vectors), "vectors")
-    asked = stage_table(usable_rows(queries), "query-vectors")
+    asked = stage_table(usable_rows(queries).dropDuplicates(["id", "vec"]), "query-vectors")
     norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x))
     rows, longest = index.agg(F.count("*"), F.max(norm)).first()
     blocks, groups = max(1, ceil(rows / BLOCK_ROWS)), max(1, ceil(asked.count() / QUERY_ROWS))

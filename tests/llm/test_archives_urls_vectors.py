@@ -62,4 +62,6 @@ def test_neighbours_are_those_of_a_full_search(spark):
         np.testing.assert_allclose(rows.score, score[rows.vec_id], rtol=1e-12)
     assert hits >= 0.9 * len(found)
     assert found[found.query_id == 0].vec_id.tolist() == list(range(500, 510))
+    again = vectors.where("vec_id = 20")
+    assert nearest(vectors, again.union(again), k=10).select("vec_id").distinct().count() == 10
     assert nearest(vectors.limit(0), vectors).count() == 0
