@@ -4,6 +4,7 @@ import random
 import pytest
 import tiktoken
 
+from matchform.llm import bpe
 from matchform.llm.bpe import SPLIT_PATTERN, decode_tokens, encode_texts, read_ranks
 from matchform.llm.class_lm import score_texts
 from matchform.llm.licenses import align, find_licenses, license_templates, scan_licenses
@@ -22,6 +23,18 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
         text = texts[r.doc_id] or ""
         assert r.tokens == whole.encode_ordinary(text) and bytes(r.decoded).decode() == text
     assert encode_texts(docs.limit(0), ranks).count() == 0
+    blank = spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")
+    assert sorted(map(str, encode_texts(blank, ranks).collect())) == [
+        "Row(doc_id=1, tokens=[])", "Row(doc_id=None, tokens=[])"]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of public tokenizers")
+def test_token_ids_do_not_depend_on_the_blocks(spark, monkeypatch):
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = spark.range(60).selectExpr("id as doc_id", "repeat(concat(id % 7, ' shared words ', id), 9) as text").coalesce(2)
+    wide = sorted(encode_texts(docs, ranks).collect())
+    monkeypatch.setattr(bpe, "BLOCK_CHARACTERS", 500)
+    assert sorted(encode_texts(docs, ranks).collect()) == wide
 
 
 def test_classes_predict_held_out_texts_better_than_word_counts(spark):
