@@ -11,6 +11,7 @@ vocabulary.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -55,6 +56,14 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
+def _pack_words(words: list[str]) -> bytes:
+    return zstandard.compress(json.dumps(words, ensure_ascii=False).encode())
+
+
+def _unpack_words(packed: bytes) -> list[str]:
+    return json.loads(zstandard.decompress(packed))
+
+
 def _ends(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -102,25 +111,25 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
                     "ids": pa.ListArray.from_arrays([0, stop - start], batch.column("id")[start:stop]),
                     "sizes": [_pack(np.array([len(p) for p in places]))],
                     "places": [_pack(np.concatenate(places))],
-                    "words": pa.array([list(numbers)], pa.list_(pa.string()))})
+                    "words": [_pack_words(list(numbers))]})
 
     def deal(block: pa.Table) -> pa.Table:
-        words = block["words"].combine_chunks().flatten()
-        part = np.array([zlib.crc32(w.encode()) % parts for w in words.to_pylist()], np.int64)
+        words = _unpack_words(block["words"][0].as_py())
+        part = np.array([zlib.crc32(w.encode()) % parts for w in words], np.int64)
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
         ends = [*starts, len(order)]
         return pa.table({
             "part": pa.array(found, pa.int32()), "block": pa.array([block["block"][0].as_py()] * len(found), pa.string()),
             "places": pa.array([_pack(order[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
-            "words": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.take(pa.array(order)))})
+            "words": pa.array([_pack_words([words[i] for i in order[a:b]]) for a, b in zip(ends, ends[1:])], pa.binary())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=shared.value, special_tokens={})
         known: dict[str, list[int]] = {}
         for batch in batches:
             sizes, tokens = [], []
-            for words in batch.column("words").to_pylist():
+            for words in map(_unpack_words, batch.column("words").to_pylist()):
                 known.update((w, whole.encode_ordinary(w)) for w in words if w not in known)
                 sizes.append(_pack(np.array([len(known[w]) for w in words])))
                 tokens.append(_pack(np.array([token for w in words for token in known[w]])))
@@ -139,9 +148,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
                          "tokens": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
 
     blocks = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        number, f"block string, ids array<{kind}>, sizes binary, places binary, words array<string>").groupBy("block")
+        number, f"block string, ids array<{kind}>, sizes binary, places binary, words binary").groupBy("block")
     # Whole blocks go to both steps, so that one shuffle and one splitting serve them.
-    dealt = blocks.applyInArrow(deal, "part int, block string, places binary, words array<string>")
+    dealt = blocks.applyInArrow(deal, "part int, block string, places binary, words binary")
     encoded = dealt.repartition("part").mapInArrow(encode, "block string, places binary, sizes binary, tokens binary")
     return blocks.cogroup(encoded.groupBy("block")).applyInArrow(
         assemble, f"id {kind}, tokens array<int>").withColumnRenamed("id", id_col)
