@@ -3,11 +3,13 @@ report, greedy lineups and team of the week."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
 from matchform.operators import lineup as LU
+from matchform.operators.squad import best_squad
 from matchform.operators.windows import top_n_per_group
 from matchform.plans.ingest import whole_panel
 from matchform.plans.log import settle
@@ -172,3 +174,23 @@ def value_picks(spark: SparkSession, root: str, threshold: str = "6plus", limit:
     top = top_n_per_group(cands, ["league"], [F.col("value").desc(), F.col("name").asc(), F.col("id").asc()], limit)
     return top.select("league", "rank", "season", "gw", "name", "team", "position", "price",
                       F.col(prob).alias("prob"), "value")
+
+
+def budget_squad(spark: SparkSession, root: str, budget: float = 100.0) -> DataFrame:
+    """For every logged gameweek the fifteen-player squad with the most expected 6+
+    hauls (within a hundredth of the greatest possible) that ``budget`` millions can
+    buy. The predictions of one league's gameweek are one group."""
+    cands = Tables(spark, root).prediction_log.where(F.col("price").isNotNull() & F.col("position").isin(*C.POSITIONS)).select(
+        *GAMEWEEK, "id", "name", "position", "team", "price", F.col("prob_6plus").alias("prob"))
+
+    def pick(rows: pd.DataFrame) -> pd.DataFrame:
+        squad = rows.iloc[best_squad(rows, budget)].copy()
+        squad["place"] = squad["position"].map(C.POSITIONS.index)
+        squad = squad.sort_values(["place", "prob", "name", "id"], ascending=[True, False, True, True])
+        return squad.drop(columns="place").assign(slot=range(1, len(squad) + 1), total_price=squad["price"].sum(),
+                                                  total_prob=squad["prob"].sum())
+
+    columns = [*GAMEWEEK, "slot", "id", "name", "position", "team", "price", "prob", "total_price", "total_prob"]
+    return cands.groupBy(*GAMEWEEK).applyInPandas(
+        pick, "league string, season string, gw int, id bigint, name string, position string, team string, "
+              "price double, prob double, slot int, total_price double, total_prob double").select(*columns)

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from matchform.plans import models as MD
-from matchform.plans import upcoming
+from matchform.plans import replay, upcoming
 
 SMALL = MD.Setting(4, 0.3, 8, 20)
 
@@ -126,3 +126,30 @@ def test_players_of_a_league_without_new_rows_stay(spark):
         {"kickoff_time": F.lit(None).cast("timestamp"), "element": F.lit(1)})
     found = upcoming.latest_player_rows(feats).select("league", "name", "season", "round").collect()
     assert sorted(map(tuple, found)) == [("new", "a", "2025-26", 1), ("old", "b", "2024-25", 7)]
+
+
+def test_effects_tell_what_a_feature_changes(spark, sf001, tmp_path):
+    found = upcoming.explain_predictions(spark, sf001, str(tmp_path), SMALL).toPandas()
+    per_fixture = found.groupby(["fixture_id", "element"])
+    assert len(found) and (per_fixture.feature.nunique() == len(MD.feat.MODEL_FEATURES)).all()
+    assert (per_fixture.prob_6plus.nunique() == 1).all() and (found.prob_6plus - found.effect).between(0, 1).all()
+    assert (found.effect[found.value == found.usual_value] == 0).all() and (found.effect != 0).any()
+
+
+def test_replayed_seasons_learn_from_earlier_ones_only(spark, sf001, rows):
+    found = replay.replay_seasons(spark, sf001, SMALL).toPandas()
+    later = rows[rows.season > rows.season.min()]
+    assert len(found) == len(later[replay.ROUND].drop_duplicates())
+    full = found.dropna()
+    assert len(full) and full.n_hits.between(0, 11).all() and full.form_hits.between(0, 11).all()
+    assert (full.points >= 6 * full.n_hits - 40).all() and full.expected_hits.between(0, 11).all()
+
+
+def test_equal_elevens_take_the_first_formation(spark):
+    players = [("2024-25", "L", 1, f"{p} {i}", p, f"club {p} {i}", i, 0.2) for p, n in (("GK", 1), ("DEF", 5), ("MID", 5), ("FWD", 3))
+               for i in range(n)]
+    rows = spark.createDataFrame(players, "season string, league string, round int, name string, position string, "
+                                          "team string, total_points int, prob double").withColumns(
+        {"kickoff_time": F.lit(None).cast("timestamp"), "opponent_kickoff_time": F.lit(None).cast("timestamp"), "element": F.lit(1)})
+    best = replay.best_elevens(rows, "prob").first()
+    assert (best.formation, best.hits, best.points) == ("3-4-3", 0, 3 + 6 + 3) and best.total == pytest.approx(2.2)
