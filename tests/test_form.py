@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform import reference_sql
+from matchform.operators import features as feat
 from matchform.operators.windows import prior_means
 from matchform.plans import form
+from matchform.sources.tables import Tables
 from tests.conftest import assert_same, duck
 
 
@@ -88,3 +90,11 @@ def test_per_fixture_keeps_every_match_once(spark, odd):
     assert joined.count() == panel.count()
     default = feat.opponent_strength_join(panel, clubs, feat.team_strength(rounds))
     assert default.count() >= panel.count()
+
+
+def test_partitions_follow_the_number_of_rows(spark, sf001, monkeypatch):
+    rounds = Tables(spark, sf001).player_rounds
+    monkeypatch.setattr(feat, "ROWS_PER_TASK", rounds.count() // 40)
+    panel = feat.clean_panel(rounds, chunked=True)
+    assert panel.rdd.getNumPartitions() >= 40
+    assert panel.count() == feat.clean_panel(rounds).count()
