@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from matchform.plans import form, ingest, log, roster
 from matchform.session import fresh_path
 from matchform.sources.csv_files import gameweek_rows, parse_gameweek_files
+from matchform.sources.tables import Tables
 from tests.conftest import assert_same, duck
 
 
@@ -34,6 +35,19 @@ def test_points_are_filled_from_the_one_match_that_fits(spark):
         assert {r.id: r.actual_points for r in settled.collect()} == {1: 7, 2: 9, 3: None, 4: 5}
 
 
+def test_settling_reads_only_seasons_with_predictions_and_deals_no_rows_by_name(spark, odd):
+    t = Tables(spark, odd)
+    predictions = t.prediction_log.where("season = '2024-25'")
+    covered = predictions.select("league", "season").distinct()
+    got = ingest.played_matches(t, predictions)
+    panel = ingest.whole_panel(t).select(got.columns)
+    want = panel.join(covered, ["league", "season"], "left_semi").select(got.columns).union(
+        panel.where(F.col("season") == ingest.CURRENT_SEASON))
+    assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    plan = log.settle(predictions, got)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(league" in plan and "hashpartitioning(name" not in plan
+
+
 def test_settled_log_keeps_every_row(spark, odd):
     before = spark.read.parquet(f"{odd}/prediction_log.parquet").drop("actual_points")
     after = log.settle_predictions(spark, odd).select(before.columns)
