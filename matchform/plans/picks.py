@@ -11,7 +11,7 @@ from matchform.functions import columns as C
 from matchform.operators import lineup as LU
 from matchform.operators.squad import best_squad
 from matchform.operators.windows import top_n_per_group
-from matchform.plans.ingest import whole_panel
+from matchform.plans.ingest import played_matches
 from matchform.plans.log import settle
 from matchform.session import materialize
 from matchform.sources.tables import Tables
@@ -157,7 +157,7 @@ def team_of_week_review(spark: SparkSession, root: str, threshold: str = "6plus"
                                     F.explode("taken").alias("p")).select("*", "p.id", "p.prob").drop("p"))
     picked = t.prediction_log.join(slots.select("id"), "id", "left_semi")
     known = F.col("actual_points").isNotNull()
-    return (slots.join(settle(picked, whole_panel(t)).select("id", "actual_points"), "id", "left")
+    return (slots.join(settle(picked, played_matches(t, picked)).select("id", "actual_points"), "id", "left")
             .groupBy(*GAMEWEEK, "formation", "total_prob").agg(
                 F.count("actual_points").cast("int").alias("n_known"), F.sum("actual_points").cast("int").alias("points"),
                 F.count_if(F.col("actual_points") >= 6).cast("int").alias("n_hits"),
