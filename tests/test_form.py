@@ -5,6 +5,7 @@ from matchform import reference_sql
 from matchform.operators import features as feat
 from matchform.operators.windows import prior_means
 from matchform.plans import form
+from matchform.session import setting
 from matchform.sources.tables import Tables
 from tests.conftest import assert_same, duck
 
@@ -98,3 +99,9 @@ def test_partitions_follow_the_number_of_rows(spark, sf001, monkeypatch):
     panel = feat.clean_panel(rounds, chunked=True)
     assert panel.rdd.getNumPartitions() >= 40
     assert panel.count() == feat.clean_panel(rounds).count()
+
+
+def test_means_over_seasons_shuffle_the_matches_once(spark, sf001, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        feat.player_features(feat.clean_panel(Tables(spark, sf001).player_rounds, chunked=True)).explain("formatted")
+    assert "ReusedExchange" in capsys.readouterr().out

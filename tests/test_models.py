@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from matchform.operators import metrics as M
 from matchform.plans import models as MD
+from matchform.session import materialize, setting
+from matchform.sources.tables import Tables
 
 
 def test_refit_reproduces_the_same_model(spark, sf001):
@@ -73,3 +75,30 @@ def test_settings_with_the_same_learner_parameters_fit_once():
     out = MD.fit_distinct(grid, job, 2)
     assert out == [g.fitted_as for g in grid]
     assert sorted(calls) == sorted({g.fitted_as for g in grid}) and len(calls) == 2
+
+
+def test_matrix_equals_lookups_for_every_player_row(spark, odd):
+    t = Tables(spark, odd)
+    # Made up for the test: some matches lack their club, round or venue.
+    gap = lambda c, i: F.when(F.crc32(F.col("element").cast("string")) % 7 != i, F.col(c)).alias(c)
+    rounds = materialize(t.player_rounds.select(
+        *[gap(c, i) if c in ("team", "round", "was_home") else c for i, c in enumerate(t.player_rounds.columns)]))
+    odds = MD.O.historical_team_odds(t.match_odds, t.team_aliases)
+    players = MD.feat.player_features(MD.feat.clean_panel(rounds, columns=MD.feat.FEATURE_INPUTS))
+    want = MD.O.market_features_for_panel(
+        MD.feat.opponent_strength_join(players, t.clubs, MD.feat.team_strength(rounds)), odds)
+    got = MD.feature_matrix(t, rounds)
+    assert sorted(got.columns) == sorted(want.columns)
+    columns = [*MD.MATRIX_KEY, "name", "team", "round", "was_home", "opponent_team_name", *MD.C.MARKET_FEATURES,
+               "opponent_rolling_5_goals_for", "opponent_rolling_5_goals_against"]
+    got, want = materialize(got.select(columns)), materialize(want.select(columns))
+    assert got.where("team is null").count() and got.where("market_cs_prob is not null").count()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_only_one_lookup_shuffles_the_players_rows(spark, sf001, capsys):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        MD.feature_matrix(Tables(spark, sf001)).select(
+            "rolling_5_avg", "market_cs_prob", "opponent_rolling_5_goals_for").explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert len([step for step in steps if ") Exchange" in step and "rolling_5_avg" in step]) == 1
