@@ -132,12 +132,12 @@ def mae_by_cohort(df: DataFrame, group: Sequence[str], pred: str, actual: str =
 
 
 def gameweek_lists(df: DataFrame, gameweek: Sequence[str], pred: str, n: int,
-                   actual: str = "total_points") -> DataFrame:
+                   actual: str = "total_points", tasks: Sequence[int] = ()) -> DataFrame:
     """Per gameweek: predicted and actual top-``n`` rows (ties by name, kickoff,
     player id) reduced to their overlap of distinct names and the predicted
-    top-``n``'s hits at 6+ points. One shuffle by gameweek."""
+    top-``n``'s hits at 6+ points. One shuffle by gameweek, to as many ``tasks`` as given."""
     gameweek = list(gameweek)
-    rows = df.where(F.col(pred).isNotNull()).repartition(*gameweek)
+    rows = df.where(F.col(pred).isNotNull()).repartition(*tasks, *gameweek)
     wp = Window.partitionBy(*gameweek).orderBy(F.col(pred).desc(), *tie_break())
     wa = Window.partitionBy(*gameweek).orderBy(F.col(actual).desc(), *tie_break())
     ranked = rows.withColumn("__rp", F.row_number().over(wp)).withColumn("__ra", F.row_number().over(wa))

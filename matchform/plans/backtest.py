@@ -107,9 +107,10 @@ def backtest_picks(spark: SparkSession, root: str, model: str = "default", thres
 def baseline_backtest(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Five-match form as a points forecast for every past season: error,
     top-ten overlap and six-point precision."""
-    formed = feat.points_form(Tables(spark, root).player_rounds).where(F.col("form").isNotNull())
+    rounds = Tables(spark, root).player_rounds
+    formed = feat.points_form(rounds).where(F.col("form").isNotNull())
     err = M.mae_by_cohort(formed, ["season"], "form")
-    lists = M.gameweek_lists(formed, ["league", "season", "round"], "form", n)
+    lists = M.gameweek_lists(formed, ["league", "season", "round"], "form", n, tasks=feat.task_count(rounds))
     ranks = lists.groupBy("season").agg(
         F.avg(F.col("overlap") / F.lit(float(n))).alias("hit_rate_10"),
         F.avg(F.col(f"hits_{n}") / F.lit(float(n))).alias("precision_10"))
